@@ -49,17 +49,23 @@ class RiskPlan:
         return R.contribution_totals(self.contributions, self.cfg)
 
 
-def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-              measures=X.MEASURES, trim: bool = True) -> RiskPlan:
-    lines = read_table(spark, data_dir, "risk_lines")
+def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
+                   measures=X.MEASURES, trim: bool = True) -> RiskPlan:
+    """The shared plan over given loaded lines and pod table."""
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False)
     nodes = N.first_measures_by_key(current, measures)
     dates = X.latest_deliveries(lines).where(F.col("as_of").isNotNull()).select("as_of").distinct()
-    desk_pods = read_table(spark, data_dir, "desk_pods")
     return RiskPlan(lines, current, nodes, dates, PodSet.from_table(desk_pods),
                     pod_table(desk_pods), cfg)
 
 
+def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
+              measures=X.MEASURES, trim: bool = True) -> RiskPlan:
+    """The shared plan over the ``risk_lines`` and ``desk_pods`` tables of a data folder."""
+    return risk_plan_from(read_table(spark, data_dir, "risk_lines"),
+                          read_table(spark, data_dir, "desk_pods"), cfg, measures, trim)
+
+
 # ---- ingest and nodes -------------------------------------------------------
 
 def ingest_risk_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,3 +270,13 @@ def stack_detail_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows split into pod detail and summary parts."""
     p = risk_plan(spark, data_dir)
     return S.stack_detail_and_summary(snapshot_of(p), p.pods)
+
+
+def daily_risk_snapshot_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily snapshot computed the way the original report did, defects included."""
+    from podrisk.operators.compat import compat_snapshot
+
+    lines = read_table(spark, data_dir, "risk_lines")
+    current = X.ingest_risk_exports(lines, trim=False, dedupe=False)
+    p = risk_plan(spark, data_dir)
+    return compat_snapshot(current, p.dates, p.pods, p.cfg)
