@@ -7,6 +7,7 @@ for the report layout, ``report_cells``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from podrisk.operators import valuation as V
 from podrisk.operators import weekly as W
 from podrisk.plans.risk import RiskPlan, risk_plan, snapshot_of
 from podrisk.plans.valuation import ValuationPlan, valuation_plan
-from podrisk.session import read_table
+from podrisk.session import materialize, read_table
 
 
 @dataclass
@@ -27,9 +28,9 @@ class FirmPlan:
     val: ValuationPlan
     cfg: RiskConfig
 
-    @property
+    @cached_property
     def snapshot(self) -> DataFrame:
-        return snapshot_of(self.risk)
+        return materialize(snapshot_of(self.risk))
 
     @property
     def sliced(self) -> DataFrame:
@@ -48,18 +49,18 @@ class FirmPlan:
     def firm(self) -> DataFrame:
         return FM.integrate_firm_metrics(self.passive, self.liquid, self.snapshot, self.cfg)
 
-    @property
+    @cached_property
     def report(self) -> DataFrame:
-        return FM.daily_firm_report(self.snapshot, self.firm)
+        """The daily firm report, computed once: the weekly views read it twice."""
+        return materialize(FM.daily_firm_report(self.snapshot, self.firm))
 
     @property
     def violations(self) -> DataFrame:
         chosen = FM.chosen_workbooks(self.sliced)
         blank = V.blank_members(self.val.groups, self.val.lookup).join(
             self.val.files.select("file_id", "source"), "file_id", "inner")
-        prices = R.reference_prices(self.risk.nodes, self.risk.dates, self.risk.pods, self.cfg)
         return FM.validate_inputs(self.risk.dates, self.val.files, chosen, self.val.price_series,
-                                  blank, prices)
+                                  blank, self.risk.prices)
 
 
 def firm_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) -> FirmPlan:

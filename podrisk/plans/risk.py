@@ -9,6 +9,7 @@ the contribution rules, aggregate once, then take small views.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from podrisk.operators import snapshot as S
 from podrisk.operators import contributions as C
 from podrisk.operators.labels import metric_label as _metric_label
 from podrisk.operators.pods import PodSet, pod_table
-from podrisk.session import read_table
+from podrisk.session import materialize, read_table
 from podrisk.sources import risk_exports as X
 
 
@@ -44,9 +45,14 @@ class RiskPlan:
     def contributions(self) -> DataFrame:
         return C.risk_contributions(self.universe, self.cfg)
 
-    @property
+    @cached_property
     def totals(self) -> DataFrame:
-        return R.contribution_totals(self.contributions, self.cfg)
+        """Contribution totals, computed once per plan: every roll-up reads them."""
+        return materialize(R.contribution_totals(self.contributions, self.cfg))
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return materialize(R.reference_prices(self.nodes, self.dates, self.pods, self.cfg))
 
 
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
@@ -54,7 +60,8 @@ def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEF
     """The shared plan over given loaded lines and pod table."""
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False)
     nodes = N.first_measures_by_key(current, measures)
-    dates = X.latest_deliveries(lines).where(F.col("as_of").isNotNull()).select("as_of").distinct()
+    dates = materialize(
+        X.latest_deliveries(lines).where(F.col("as_of").isNotNull()).select("as_of").distinct())
     return RiskPlan(lines, current, nodes, dates, PodSet.from_table(desk_pods),
                     pod_table(desk_pods), cfg)
 
@@ -214,8 +221,7 @@ def desk_delta_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Major prices from the principal's Core leaves."""
-    p = risk_plan(spark, data_dir)
-    return R.reference_prices(p.nodes, p.dates, p.pods, p.cfg)
+    return risk_plan(spark, data_dir).prices
 
 
 def desk_greek_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +245,7 @@ def metric_label(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- snapshot ---------------------------------------------------------------
 
 def snapshot_of(p: RiskPlan, measures=X.MEASURES) -> DataFrame:
-    prices = R.reference_prices(p.nodes, p.dates, p.pods, p.cfg) if "price" in measures else None
+    prices = p.prices if "price" in measures else None
     return S.daily_risk_snapshot(p.totals, prices, p.dates, p.pods, p.cfg, measures)
 
 

@@ -8,13 +8,14 @@ chosen on the listing; only their rows are read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.operators import valuation as V
-from podrisk.session import read_table
+from podrisk.session import materialize, read_table
 from podrisk.sources import archive as A
 
 
@@ -26,9 +27,9 @@ class ValuationPlan:
     ingested: DataFrame
     cfg: RiskConfig
 
-    @property
+    @cached_property
     def files(self) -> DataFrame:
-        return V.workbook_files(self.ingested)
+        return materialize(V.workbook_files(self.ingested))
 
     @property
     def lookup(self) -> DataFrame:
@@ -46,13 +47,13 @@ class ValuationPlan:
     def groups(self) -> DataFrame:
         return V.classify_ticker_group(self.section, self.files, self.cfg)
 
-    @property
+    @cached_property
     def group_series(self) -> DataFrame:
-        return V.ticker_group_series(self.groups, self.lookup, self.files, self.cfg)
+        return materialize(V.ticker_group_series(self.groups, self.lookup, self.files, self.cfg))
 
-    @property
+    @cached_property
     def price_series(self) -> DataFrame:
-        return V.reference_price_series(self.ingested, self.files, self.cfg)
+        return materialize(V.reference_price_series(self.ingested, self.files, self.cfg))
 
 
 def valuation_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,

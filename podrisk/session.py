@@ -47,20 +47,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream state.
+    """The shared folder for written tables, checkpoints and stream state.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session has none
     (local runs and tests) a fresh local folder is created and set.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    import tempfile
-
-    local = tempfile.mkdtemp(prefix="podrisk-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="podrisk-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    Used for per-date aggregates that many outputs of one job read (totals,
+    prices, series). The rows are written to the shared checkpoint folder, so
+    they survive the loss of an executor, and every later use reads them
+    instead of re-running the scan and shuffles that produced them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
