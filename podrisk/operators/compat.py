@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import hierarchy_path
 from podrisk.operators.rollup import _grid
+from podrisk.session import materialize
 from podrisk.sources.risk_exports import HIERARCHY, MEASURES
 
 
@@ -37,13 +38,18 @@ def compat_nodes(current: DataFrame) -> DataFrame:
     """Nodes keyed by the space-joined path of untrimmed parts, measures filled across."""
     pathed = current.withColumn("path", hierarchy_path(*[F.col(c) for c in HIERARCHY]))
     aggs = [F.min_by(F.col(m), F.when(F.col(m).isNotNull(), F.col("line_seq"))).alias(m) for m in MEASURES]
-    nodes = pathed.groupBy("as_of", "path").agg(*aggs).where(
+    # The white-space tokens of the path, equal on every line of a path. Taken
+    # as an aggregate, so filters on them stay above the aggregation instead of
+    # being pushed into the scan with the whole path expression inlined.
+    toks = F.any_value(F.split(F.btrim(F.col("path")), r"\s+")).alias("toks")
+    nodes = pathed.groupBy("as_of", "path").agg(*aggs, toks).where(
         F.col("delta").isNotNull() | F.col("gamma").isNotNull()
         | F.col("vega").isNotNull() | F.col("price").isNotNull())
     vega = F.coalesce(F.col("vega"), F.col("gamma"))
     delta = F.coalesce(F.col("delta"), vega)
     price = F.coalesce(F.col("price"), delta)
-    return nodes.select("as_of", "path", "gamma", vega.alias("vega"), delta.alias("delta"), price.alias("price"))
+    return nodes.select("as_of", "path", "toks", "gamma", vega.alias("vega"), delta.alias("delta"),
+                        price.alias("price"))
 
 
 def _prop_sum(c: Column) -> Column:
@@ -55,7 +61,7 @@ def _terms(nodes: DataFrame, pods, cfg: RiskConfig) -> DataFrame:
     """Per node the (pod, asset, bucket, how) it feeds: scalar, skip-sum or poisoning sum."""
     book = cfg.crypto_book
     path = F.col("path")
-    toks = F.split(F.btrim(path), r"\s+")
+    toks = F.col("toks")
     t = [F.get(toks, i) for i in range(5)]
     n = F.size(toks)
     exact = path == F.array_join(toks, " ")
@@ -100,11 +106,15 @@ def _terms(nodes: DataFrame, pods, cfg: RiskConfig) -> DataFrame:
 
     price_leaf = principal & exact & (n == 5) & (t[1] == book) & major & (t[3] == "Core") & (t[4] == t[2])
     core_sub = principal & exact & (n == 4) & (t[1] == book) & major & (t[3] == "Core")
-    return nodes.select(
+    roles = nodes.select(
         "as_of", "delta", "gamma", "vega", "price", term,
         F.when(price_leaf, t[2]).alias("price_asset"), F.when(price_leaf, t[0]).alias("price_pod"),
         F.when(core_sub, t[2]).alias("core_asset"),
     )
+    # Only nodes with a role: subtotals, position leaves and price leaves of the
+    # configured pods. Written once; every figure below reads this narrow table.
+    return materialize(roles.where(
+        F.col("term").isNotNull() | F.col("price_asset").isNotNull() | F.col("core_asset").isNotNull()))
 
 
 def _present_or_zero(dates: DataFrame, values: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -141,6 +151,8 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
         F.when(F.col("how").isNull(), F.lit(0.0)).otherwise(F.col("value")).alias("value"),
         F.coalesce(F.col("gamma"), F.lit(0.0)).alias("gamma"),
         F.coalesce(F.col("vega"), F.lit(0.0)).alias("vega"))
+    # At most a few dozen rows per date; every output reads them.
+    cells = materialize(cells)
 
     asset_tot = cells.groupBy("as_of", "pod", "kind", "asset").agg(_prop_sum(F.col("value")).alias("value"))
     pod_tot = asset_tot.groupBy("as_of", "pod", "kind").agg(_prop_sum(F.col("value")).alias("value"))
