@@ -80,9 +80,16 @@ def select_subtotal_rows(nodes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFra
 
 
 def filter_pod_universe(nodes: DataFrame, pod_table: DataFrame,
-                        cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Nodes of configured pods in the Crypto book, tagged with the pod's kind."""
+                        cfg: RiskConfig = DEFAULT, pods=None) -> DataFrame:
+    """Nodes of configured pods in the Crypto book, tagged with the pod's kind.
+
+    With ``pods`` (the size-checked pod names) the pod test is also a literal
+    ``isin``: it is on a grouping key of the node collapse, so the optimizer
+    applies it to the lines before they are shuffled, not to the nodes after.
+    """
     in_book = nodes.where(F.col("book") == cfg.crypto_book)
+    if pods is not None:
+        in_book = in_book.where(F.col("pod").isin(*pods.all))
     measures = [m for m in MEASURES if m in nodes.columns]
     return in_book.join(pod_table, "pod", "inner").select(
         "as_of", "pod", "book", "underlier", "strategy", "ticker", "level", "kind", *measures

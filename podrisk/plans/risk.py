@@ -39,7 +39,7 @@ class RiskPlan:
 
     @property
     def universe(self) -> DataFrame:
-        return N.filter_pod_universe(self.nodes, self.pod_table, self.cfg)
+        return N.filter_pod_universe(self.nodes, self.pod_table, self.cfg, self.pods)
 
     @property
     def contributions(self) -> DataFrame:
@@ -58,10 +58,10 @@ class RiskPlan:
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
                    measures=X.MEASURES, trim: bool = True) -> RiskPlan:
     """The shared plan over given loaded lines and pod table."""
-    current = X.ingest_risk_exports(lines, measures, trim, dedupe=False)
+    files = X.dated_files(lines)
+    current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
-    dates = materialize(
-        X.latest_deliveries(lines).where(F.col("as_of").isNotNull()).select("as_of").distinct())
+    dates = files.select("as_of").distinct()
     return RiskPlan(lines, current, nodes, dates, PodSet.from_table(desk_pods),
                     pod_table(desk_pods), cfg)
 

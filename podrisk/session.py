@@ -79,3 +79,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the work folder and read it back.
+
+    Like :func:`materialize` it computes ``df`` once and survives executor
+    loss, and unlike a checkpoint the result carries no constraints of the plan
+    that produced it: the optimizer sees a plain table with real file sizes.
+    Used where an inferred filter would otherwise be pushed into a large scan.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podrisk.session import broadcast_if_small
+from podrisk.session import broadcast_if_small, write_and_read
 from podrisk.functions import (
     clean_part,
     ddmmyyyy_date,
@@ -57,12 +57,13 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     binary order; with ``row_no`` it gives each line a sortable sequence number.
     One row per file: bounded by the number of files, not lines.
     """
-    per_file = lines.groupBy("export_path").agg(
-        F.max(F.struct("received_at", "delivery_id")).alias("latest")
-    )
-    dated = per_file.select(
-        "export_path",
-        F.col("latest.delivery_id").alias("delivery_id"),
+    # One row per (file, delivery): a hash aggregate on a numeric buffer,
+    # combined map-side, so the window below sees deliveries, not lines.
+    deliveries = lines.groupBy("export_path", "delivery_id").agg(F.max("received_at").alias("received_at"))
+    newest_first = Window.partitionBy("export_path").orderBy(F.desc("received_at"), F.desc("delivery_id"))
+    latest = deliveries.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") == 1)
+    dated = latest.select(
+        "export_path", "delivery_id",
         ddmmyyyy_date(first_eight_digits(F.col("export_path"))).alias("as_of"),
     )
     by_date = Window.partitionBy("as_of").orderBy("export_path")
@@ -73,8 +74,19 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 MAX_BROADCAST_FILES = 500_000
 
 
+def dated_files(lines: DataFrame) -> DataFrame:
+    """The latest delivery of every file with a valid date, computed once and checkpointed.
+
+    One row per file. It is written as a table rather than checkpointed: a
+    checkpoint keeps the constraints of its plan, from which the optimizer would
+    re-derive the date for every line of the scan joined to it. Lines get their
+    date from this table only.
+    """
+    return write_and_read(latest_deliveries(lines).where(F.col("as_of").isNotNull()), "dated_files")
+
+
 def current_lines(lines: DataFrame, measures=MEASURES, trim: bool = True,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, files: DataFrame | None = None) -> DataFrame:
     """Lines of the latest delivery of each file, each line once, text normalised.
 
     Returns the ingest columns plus ``line_seq``: a number that orders the
@@ -83,8 +95,9 @@ def current_lines(lines: DataFrame, measures=MEASURES, trim: bool = True,
     ``trim=False`` keeps surrounding spaces, as the compat roll-up needs.
     ``dedupe=False`` skips removing identical copies of a line; consumers that
     take first values per path are insensitive to copies and save a shuffle.
+    ``files`` is the result of :func:`dated_files` when the caller has it.
     """
-    dated = latest_deliveries(lines).where(F.col("as_of").isNotNull())
+    dated = files if files is not None else dated_files(lines)
     latest = broadcast_if_small(dated, MAX_BROADCAST_FILES)
     kept = lines.join(latest, ["export_path", "delivery_id"], "inner")
     parts = {c: clean_part(F.col(c), trim) for c in HIERARCHY}
@@ -95,16 +108,18 @@ def current_lines(lines: DataFrame, measures=MEASURES, trim: bool = True,
         *[F.col(m) for m in measures],
         seq.alias("line_seq"),
     )
-    # Identical copies of a line within a delivery count once.
-    deduped = selected.dropDuplicates(["export_path", "row_no"]) if dedupe else selected
+    # Identical copies of a line within a delivery count once. Copies are equal
+    # in every column, so a plain distinct does it: a hash aggregate without
+    # buffers, combined map-side, hashed on all columns (no skew on a big file).
+    deduped = selected.distinct() if dedupe else selected
     level = hierarchy_level(*[F.col(c) for c in HIERARCHY])
     return deduped.withColumn("level", level)
 
 
 def ingest_risk_exports(lines: DataFrame, measures=MEASURES, trim: bool = True,
-                        dedupe: bool = True) -> DataFrame:
+                        dedupe: bool = True, files: DataFrame | None = None) -> DataFrame:
     """The clean, dated export lines: latest delivery only, invalid dates left out."""
-    current = current_lines(lines, measures, trim, dedupe)
+    current = current_lines(lines, measures, trim, dedupe, files)
     cols = [c for c in INGEST_COLUMNS if c in current.columns] + ["line_seq"]
     return current.select(*cols)
 
