@@ -120,3 +120,14 @@ def stack_detail_and_summary(snapshot: DataFrame, pods) -> DataFrame:
         "as_of", F.when(is_detail, F.lit("Deltas")).otherwise(F.lit("Summary")).alias("part"),
         "label", "value",
     )
+
+
+def wide_snapshot(report: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per date with one column per label; a label left out on a date is null.
+
+    ``labels`` is the known label list, so the pivot needs no extra pass over
+    the data to find its columns. Labels of the report outside the list are
+    not shown. (as_of, label) is unique in the report, so ``first`` picks the
+    one value of a cell.
+    """
+    return report.groupBy("as_of").pivot("label", labels).agg(F.first("value"))

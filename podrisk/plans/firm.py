@@ -134,5 +134,21 @@ def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None
     return W.weekly_report(wow, read_table(spark, data_dir, "report_cells"), chosen)
 
 
+def report_labels(pods, cfg: RiskConfig = DEFAULT) -> list[str]:
+    """Every label of the daily firm report: the snapshot catalogue and the firm figures."""
+    from podrisk.operators.labels import label_catalogue
+
+    firm_labels = ["Passive Beta Delta", "Liquid Ventures Delta"]
+    return [lbl for lbl, _always in label_catalogue(pods, cfg)] + firm_labels
+
+
+def wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily firm report with one row per date and one column per label."""
+    from podrisk.operators.snapshot import wide_snapshot as _wide
+
+    p = firm_plan(spark, data_dir)
+    return _wide(p.report, report_labels(p.risk.pods, p.cfg))
+
+
 def firm_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_plan(spark, data_dir).dates.select(F.col("as_of"))

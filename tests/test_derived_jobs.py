@@ -347,3 +347,18 @@ def test_order_report_metrics_places_totals(frames, which):
             assert labels[first - 1] == anchor
         else:
             assert first + n == len(labels)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_wide_snapshot_pivots_the_report(spark, sf0001, odd_dir, frames, which):
+    data_dir = sf0001 if which == "small" else odd_dir
+    desk, principal = desk_pods(spark, data_dir)
+    report = as_dict(frames(firm.daily_firm_report, which), ["as_of", "label"], "value")
+    wide = frames(firm.wide_snapshot, which)
+    labels = list(expected_labels(desk, principal)) + ["Passive Beta Delta", "Liquid Ventures Delta"]
+    assert wide.columns[0] == "as_of" and sorted(wide.columns[1:]) == sorted(labels)
+    labels = list(wide.columns[1:])
+    assert wide["as_of"].is_unique and set(wide["as_of"]) == {d for d, _ in report}
+    for row in wide.itertuples(index=False):
+        for lbl, v in zip(labels, row[1:]):
+            assert close(v, report.get((row[0], lbl))), (row[0], lbl, v)
