@@ -9,7 +9,6 @@ partitionings.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 

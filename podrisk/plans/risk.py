@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.operators import nodes as N

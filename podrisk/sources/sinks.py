@@ -8,7 +8,7 @@ rerun, a backfill or a restart after a failure converges to the same output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from podrisk.session import broadcast_if_small
 
 
 def write_by_date(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -20,7 +20,7 @@ def write_by_date(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_dates(spark: SparkSession, path: str, dates: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Rows of a date-partitioned table for the given dates (partitions pruned)."""
     table = spark.read.format(fmt).load(path)
-    return table.join(F.broadcast(dates.select("as_of").distinct()), "as_of", "left_semi")
+    return table.join(broadcast_if_small(dates.select("as_of").distinct()), "as_of", "left_semi")
 
 
 SERIES_SCHEMA = "as_of date, source string, group_name string, metric string, value double"

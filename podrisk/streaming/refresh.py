@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import ddmmyyyy_date, first_eight_digits
 from podrisk.plans.risk import risk_plan_from, snapshot_of
-from podrisk.session import read_table, work_dir
+from podrisk.session import broadcast_if_small, read_table, work_dir
 from podrisk.sources import sinks
 
 
@@ -46,7 +46,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     if touched.isEmpty():
         return
     landed = spark.read.parquet(f"{root}/landed")
-    lines = landed.join(F.broadcast(touched), "as_of", "left_semi").drop("as_of", "batch_id")
+    lines = landed.join(broadcast_if_small(touched), "as_of", "left_semi").drop("as_of", "batch_id")
     snapshot = snapshot_of(risk_plan_from(lines, desk_pods, cfg))
     sinks.write_by_date(snapshot, f"{root}/snapshots")
 
