@@ -66,7 +66,8 @@ def test_line_numbers_exact_when_a_file_is_split(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        text = spark.read.text(root).select("_metadata.file_block_start").distinct().count()
+        text = (spark.read.option("recursiveFileLookup", "true").text(root)
+                .select("_metadata.file_block_start").distinct().count())
         got = scan_risk_exports(spark, root).select("row_no", "ticker", "delta").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
