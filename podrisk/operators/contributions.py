@@ -67,12 +67,21 @@ def _rule_columns(cfg: RiskConfig) -> tuple[Column, Column, Column, Column]:
     return chain(1), chain(2), chain(3), greek_rule
 
 
-def risk_contributions(universe: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Contributing nodes of configured pods with their asset, bucket and side.
+def price_leaf_asset(cfg: RiskConfig = DEFAULT) -> Column:
+    """The major whose reference price a node carries: the principal's Core leaf of it, else null."""
+    und = F.col("underlier")
+    leaf = ((F.col("kind") == "principal") & (F.col("strategy") == "Core") & und.isin(*cfg.majors)
+            & (F.col("ticker") == und))
+    return F.when(leaf, und)
 
-    ``universe`` is the output of ``filter_pod_universe``. A node that matches
-    no rule contributes nothing. Gamma and Vega are kept only for the Options
-    subtotal rule; measures missing from the input are null.
+
+def tag_roles(universe: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Nodes that contribute or carry a reference price, with their rule columns.
+
+    One projection serves both: ``asset``/``bucket``/``side`` from the
+    contribution rules (null when the node contributes nothing) and
+    ``price_asset`` for the principal's Core leaves of the majors. Aggregating
+    both from one pass means the export lines are scanned and collapsed once.
     """
     asset, bucket, side, greeks = _rule_columns(cfg)
 
@@ -84,6 +93,17 @@ def risk_contributions(universe: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFr
     tagged = universe.select(
         "as_of", "pod", "kind", "underlier", "strategy", "ticker", "level",
         asset.alias("asset"), bucket.alias("bucket"), side.alias("side"),
-        measure("delta"), measure("gamma", greeks), measure("vega", greeks),
+        measure("delta"), measure("gamma", greeks), measure("vega", greeks), measure("price"),
+        price_leaf_asset(cfg).alias("price_asset"),
     )
-    return tagged.where(F.col("asset").isNotNull()).select(*CONTRIBUTION_COLUMNS)
+    return tagged.where(F.col("asset").isNotNull() | F.col("price_asset").isNotNull())
+
+
+def risk_contributions(universe: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Contributing nodes of configured pods with their asset, bucket and side.
+
+    ``universe`` is the output of ``filter_pod_universe``. A node that matches
+    no rule contributes nothing. Gamma and Vega are kept only for the Options
+    subtotal rule; measures missing from the input are null.
+    """
+    return tag_roles(universe, cfg).where(F.col("asset").isNotNull()).select(*CONTRIBUTION_COLUMNS)

@@ -1,7 +1,8 @@
 """Roll-ups of contributions to pod, principal, desk and fund figures.
 
-All figures are views of one aggregate, ``contribution_totals``: the sum of
-each measure per (as_of, kind, pod, asset, bucket, side). That table has at
+All figures are views of one aggregate, ``role_totals``: the sum of each
+measure per (as_of, kind, pod, asset, bucket, side), with the reference price
+leaves of the majors aggregated in the same pass. That table has at
 most dates x pods x ~14 rows, however many positions feed it, so every roll-up
 below is a small aggregation over it. Sums run in decimal arithmetic, so the
 "exactly zero" tests are independent of partitioning and order.
@@ -21,18 +22,39 @@ from podrisk.functions import exact, to_double
 ALL = "ALL"
 
 
-def contribution_totals(contrib: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Exact sums and node counts per (as_of, kind, pod, asset, bucket, side).
+def role_totals(tagged: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Contribution totals and reference prices in one aggregate over tagged nodes.
 
-    ``delta``/``gamma``/``vega`` are decimal sums (null when all inputs are
-    null); ``nodes`` counts contributing nodes, null measures included.
+    Rows with ``price_asset`` hold the greatest price of the principal's Core
+    leaves of that major; the others are the contribution totals. Split with
+    :func:`totals_of` and :func:`prices_of`.
     """
     s = cfg.measure_scale
-    return contrib.groupBy("as_of", "kind", "pod", "asset", "bucket", "side").agg(
-        F.sum(exact(F.col("delta"), s)).alias("delta"),
-        F.sum(exact(F.col("gamma"), s)).alias("gamma"),
-        F.sum(exact(F.col("vega"), s)).alias("vega"),
+    contributing = F.col("asset").isNotNull()
+    return tagged.groupBy("as_of", "kind", "pod", "asset", "bucket", "side", "price_asset").agg(
+        F.sum(F.when(contributing, exact(F.col("delta"), s))).alias("delta"),
+        F.sum(F.when(contributing, exact(F.col("gamma"), s))).alias("gamma"),
+        F.sum(F.when(contributing, exact(F.col("vega"), s))).alias("vega"),
         F.count(F.lit(1)).alias("nodes"),
+        F.max("price").alias("price"),
+    )
+
+
+def totals_of(roles: DataFrame) -> DataFrame:
+    """The contribution totals part of :func:`role_totals`."""
+    return roles.where(F.col("asset").isNotNull()).select(
+        "as_of", "kind", "pod", "asset", "bucket", "side", "delta", "gamma", "vega", "nodes")
+
+
+def prices_of(roles: DataFrame, dates: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Reference prices per date and major from :func:`role_totals`; 0 and not found when absent."""
+    leaves = roles.where(F.col("price_asset").isNotNull()).groupBy(
+        "as_of", F.col("price_asset").alias("asset")).agg(F.max("price").alias("price"))
+    grid = _grid(dates, ("asset",), [(x,) for x in cfg.majors])
+    return grid.join(leaves, ["as_of", "asset"], "left").select(
+        "as_of", "asset",
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
+        F.col("price").isNotNull().alias("found"),
     )
 
 
@@ -237,19 +259,3 @@ def desk_greek_summary(totals: DataFrame, dates: DataFrame, cfg: RiskConfig = DE
 def fund_totals(totals: DataFrame, dates: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Desk plus principal Delta, Gamma and Vega per asset and overall."""
     return _measure_by_asset(totals, dates, ("delta", "gamma", "vega"), cfg)
-
-
-def reference_prices(nodes: DataFrame, dates: DataFrame, pods, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """BTC, ETH and SOL prices from the principal's Core position leaf; 0 and not found when absent."""
-    leaves = nodes.where(
-        F.col("pod").isin(*pods.principal) & (F.col("book") == cfg.crypto_book)
-        & (F.col("strategy") == "Core") & F.col("underlier").isin(*cfg.majors)
-        & (F.col("ticker") == F.col("underlier"))
-    ).groupBy("as_of", F.col("underlier").alias("asset")).agg(F.max("price").alias("price"))
-    grid = _grid(dates, ("asset",), [(x,) for x in cfg.majors])
-    joined = grid.join(leaves, ["as_of", "asset"], "left")
-    return joined.select(
-        "as_of", "asset",
-        F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
-        F.col("price").isNotNull().alias("found"),
-    )

@@ -45,13 +45,18 @@ class RiskPlan:
         return C.risk_contributions(self.universe, self.cfg)
 
     @cached_property
+    def roles(self) -> DataFrame:
+        """Contribution totals and price leaves, aggregated in one pass and computed once."""
+        return materialize(R.role_totals(C.tag_roles(self.universe, self.cfg), self.cfg))
+
+    @property
     def totals(self) -> DataFrame:
-        """Contribution totals, computed once per plan: every roll-up reads them."""
-        return materialize(R.contribution_totals(self.contributions, self.cfg))
+        """Contribution totals: every roll-up reads them."""
+        return R.totals_of(self.roles)
 
-    @cached_property
+    @property
     def prices(self) -> DataFrame:
-        return materialize(R.reference_prices(self.nodes, self.dates, self.pods, self.cfg))
+        return R.prices_of(self.roles, self.dates, self.cfg)
 
 
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
