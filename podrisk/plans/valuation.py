@@ -24,9 +24,18 @@ class ValuationPlan:
     archive: DataFrame
     sheet_lines: DataFrame
     selected: DataFrame
-    ingested: DataFrame
+    rows: DataFrame
     cfg: RiskConfig
 
+    @cached_property
+    def ingested(self) -> DataFrame:
+        """The selected workbooks' rows with the two metrics, computed once.
+
+        Narrow (ticker and two numbers per row); the files, sections, look-ups
+        and both series read it instead of unpacking the cell arrays again.
+        """
+        return materialize(self.rows)
+
     @cached_property
     def files(self) -> DataFrame:
         return materialize(V.workbook_files(self.ingested))
