@@ -362,3 +362,35 @@ def test_wide_snapshot_pivots_the_report(spark, sf0001, odd_dir, frames, which):
     for row in wide.itertuples(index=False):
         for lbl, v in zip(labels, row[1:]):
             assert close(v, report.get((row[0], lbl))), (row[0], lbl, v)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_compat_snapshot_reproduces_the_original_summary(spark, sf0001, odd_dir, frames, which):
+    data_dir = sf0001 if which == "small" else odd_dir
+    desk, principal = desk_pods(spark, data_dir)
+    labels = expected_labels(desk, principal)
+    compat = frames(risk.daily_risk_snapshot_compat, which)
+    assert not compat.duplicated(["as_of", "label"]).any()
+    assert set(compat["label"]) <= set(labels)
+    values = as_dict(compat, ["as_of", "label"], "value")
+    dates = set(frames(risk.ingest_risk_exports, which)["as_of"])
+    always = [lbl for lbl, a in labels.items() if a]
+    for d in dates:
+        assert all((d, lbl) in values for lbl in always), d
+        # The original summary never fills the overall Greeks.
+        for lbl in ("Desk Gamma", "Desk Vega", "Fund Total Gamma", "Fund Total Vega"):
+            assert values[(d, lbl)] == 0.0
+        bucket_labels = {(x, lbl): v for (x, lbl), v in values.items() if x == d and lbl.endswith(" Delta")
+                         and lbl.split(" ")[0] in desk and len(lbl.split(" ")) == 4}
+        buckets = list(bucket_labels.values())
+        ex_alts = [v for (_, lbl), v in bucket_labels.items() if lbl.split(" ")[1] != "Alts"]
+        pod_totals = [values.get((d, f"{p} Delta")) for p in desk if (d, f"{p} Delta") in values]
+        parts = buckets + pod_totals
+        if any(v is None or pd.isna(v) for v in parts + ex_alts):
+            continue
+        # The desk total counts every bucket and every pod total: twice the sum.
+        assert close(values[(d, "Desk Delta")], sum(parts))
+        assert close(values[(d, "Desk ex-Alts Delta")], sum(ex_alts) + sum(pod_totals))
+        k_total = values[(d, f"{principal[0]} Delta")]
+        if k_total is not None and not pd.isna(k_total):
+            assert close(values[(d, "Fund Total Delta")], sum(parts) + k_total)
