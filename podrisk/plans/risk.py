@@ -79,9 +79,18 @@ def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
 
 # ---- ingest and nodes -------------------------------------------------------
 
-def ingest_risk_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivery of every export file, each line once, dated and normalised."""
+def ingest_risk_exports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Latest delivery of every export file, each line once, dated and normalised.
+
+    Lines of files whose path holds no valid date are left out; in strict mode
+    the job fails instead, naming some of those files.
+    """
     lines = read_table(spark, data_dir, "risk_lines")
+    if strict:
+        undated = X.quarantined_lines(lines).select("export_path").distinct()
+        if not undated.isEmpty():
+            sample = [r.export_path for r in undated.limit(5).collect()]
+            raise ValueError(f"export files without a valid date in their path, e.g. {sample}")
     return X.ingest_risk_exports(lines).drop("line_seq")
 
 

@@ -394,3 +394,13 @@ def test_compat_snapshot_reproduces_the_original_summary(spark, sf0001, odd_dir,
         k_total = values[(d, f"{principal[0]} Delta")]
         if k_total is not None and not pd.isna(k_total):
             assert close(values[(d, "Fund Total Delta")], sum(parts) + k_total)
+
+
+def test_strict_ingest_fails_on_undated_files(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/risk_lines.parquet")
+    undated = [r.valid for r in risk.date_from_path_digits(spark, sf0001).collect()].count(False)
+    if undated == 0:
+        pytest.skip("every file of this folder is dated")
+    with pytest.raises(ValueError):
+        risk.ingest_risk_exports(spark, sf0001, strict=True)
+    assert risk.ingest_risk_exports(spark, sf0001).count() < lines.count()
