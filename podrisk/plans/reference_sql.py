@@ -569,3 +569,38 @@ SELECT CAST(try_strptime(regexp_extract(p.export_path, '(\d{8})', 1), '%d%m%Y')
 FROM (SELECT DISTINCT export_path, pod FROM filled WHERE pod IS NOT NULL) p
 CROSS JOIN (VALUES ('BTC'), ('ETH'), ('SOL'), ('ALTS'), ('TOTAL')) b(bucket)
 """
+
+# ---- label catalogue ------------------------------------------------------------
+
+# Every snapshot label the configured pods can produce; desk-pod labels and all
+# pod Greeks are sparse (always false), the rest are emitted on every date.
+METRIC_LABEL_SQL = r"""
+WITH desk AS (SELECT pod FROM desk_pods WHERE kind = 'desk'),
+     principal AS (SELECT pod FROM desk_pods WHERE kind = 'principal'),
+     majors(x) AS (VALUES ('BTC'), ('ETH'), ('SOL')),
+     assets(a) AS (VALUES ('BTC'), ('ETH'), ('SOL'), ('Alts')),
+     measures(m) AS (VALUES ('Delta'), ('Gamma'), ('Vega')),
+     greeks(g) AS (VALUES ('Gamma'), ('Vega'))
+SELECT p.pod || ' ' || a || ' ' || b || ' Delta' AS label, false AS always
+FROM desk p, assets, (VALUES ('Core'), ('Options'), ('RelativeValue')) t(b)
+UNION ALL SELECT p.pod || ' ' || a || ' Delta', false FROM desk p, assets
+UNION ALL SELECT p.pod || ' Delta', false FROM desk p
+UNION ALL SELECT p.pod || ' ' || x || ' Options ' || g, false FROM desk_pods p, majors, greeks
+UNION ALL SELECT k.pod || ' ' || x || ' ' || b || ' Delta', true
+FROM principal k, majors, (VALUES ('Core'), ('ETF'), ('Options')) t(b)
+UNION ALL SELECT k.pod || ' SOL Locked SOL Delta', true FROM principal k
+UNION ALL SELECT k.pod || ' SOL Locked FTX_SOL Delta', true FROM principal k
+UNION ALL SELECT k.pod || ' Alts ' || b || ' Delta', true
+FROM principal k, (VALUES ('Core'), ('Options'), ('RelativeValue')) t(b)
+UNION ALL SELECT k.pod || ' ' || a || ' Delta', true FROM principal k, assets
+UNION ALL SELECT k.pod || ' Delta', true FROM principal k
+UNION ALL SELECT k.pod || ' ' || a || ' Spot Delta', true FROM principal k, assets
+UNION ALL SELECT x || ' Price', true FROM majors
+UNION ALL SELECT 'Desk ' || a || ' Spot Delta', true FROM assets
+UNION ALL SELECT 'Desk ' || a || ' Options Delta', true FROM assets
+UNION ALL SELECT 'Desk ' || a || ' ' || m, true FROM assets, measures
+UNION ALL SELECT 'Desk ' || m, true FROM measures
+UNION ALL SELECT 'Desk ex-Alts Delta', true
+UNION ALL SELECT 'Fund ' || a || ' Total ' || m, true FROM assets, measures
+UNION ALL SELECT 'Fund Total ' || m, true FROM measures
+"""
