@@ -604,3 +604,66 @@ UNION ALL SELECT 'Desk ex-Alts Delta', true
 UNION ALL SELECT 'Fund ' || a || ' Total ' || m, true FROM assets, measures
 UNION ALL SELECT 'Fund Total ' || m, true FROM measures
 """
+
+# ---- daily snapshot -------------------------------------------------------------
+
+# The snapshot stated from the figures above: each labelled as the catalogue
+# names it, 'ALL' parts left out of the label. Sparse rows are those the
+# roll-up statements emit; the rest are dense.
+DAILY_RISK_SNAPSHOT_SQL = f"""
+WITH k AS (SELECT pod FROM desk_pods WHERE kind = 'principal')
+SELECT as_of, label, value FROM (
+    SELECT as_of, concat_ws(' ', pod, NULLIF(asset, 'ALL'), NULLIF(bucket, 'ALL'), 'Delta') AS label,
+           delta AS value
+    FROM ({POD_DELTA_ROLLUP_SQL})
+    UNION ALL
+    SELECT r.as_of, concat_ws(' ', k.pod, NULLIF(r.asset, 'ALL'), NULLIF(r.bucket, 'ALL'), 'Delta'), r.delta
+    FROM ({PRINCIPAL_DELTA_ROLLUP_SQL}) r, k
+    UNION ALL
+    SELECT as_of, pod || ' ' || asset || ' Options ' || measure, value FROM ({POD_OPTION_GREEKS_SQL})
+    UNION ALL
+    SELECT r.as_of, k.pod || ' ' || r.asset || ' Options ' || r.measure, r.value
+    FROM ({PRINCIPAL_OPTION_GREEKS_SQL}) r, k
+    UNION ALL
+    SELECT s.as_of, k.pod || ' ' || s.asset || ' Spot Delta', s.spot
+    FROM ({SPOT_OPTIONS_SPLIT_SQL}) s, k WHERE s.scope = 'principal'
+    UNION ALL
+    SELECT as_of, 'Desk ' || asset || ' Spot Delta', spot FROM ({SPOT_OPTIONS_SPLIT_SQL}) WHERE scope = 'desk'
+    UNION ALL
+    SELECT as_of, 'Desk ' || asset || ' Options Delta', options FROM ({SPOT_OPTIONS_SPLIT_SQL})
+    WHERE scope = 'desk'
+    UNION ALL
+    SELECT as_of, CASE asset WHEN 'ALL' THEN 'Desk Delta' WHEN 'EX_ALTS' THEN 'Desk ex-Alts Delta'
+                             ELSE 'Desk ' || asset || ' Delta' END, delta
+    FROM ({DESK_DELTA_SUMMARY_SQL})
+    UNION ALL
+    SELECT as_of, concat_ws(' ', 'Desk', NULLIF(asset, 'ALL'), measure), value FROM ({DESK_GREEK_SUMMARY_SQL})
+    UNION ALL
+    SELECT as_of, concat_ws(' ', 'Fund', NULLIF(asset, 'ALL'), 'Total', measure), value FROM ({FUND_TOTALS_SQL})
+    UNION ALL
+    SELECT as_of, asset || ' Price', price FROM ({REFERENCE_PRICES_SQL})
+)
+"""
+
+# Every always-emitted label on every export date, 0 when nothing contributes.
+DENSIFY_METRICS_SQL = f"""
+WITH snap AS ({DAILY_RISK_SNAPSHOT_SQL}),
+     labels AS ({METRIC_LABEL_SQL}),
+     d AS (SELECT DISTINCT as_of FROM ({INGEST_RISK_EXPORTS_SQL}))
+SELECT d.as_of, l.label, COALESCE(s.value, 0.0) AS value
+FROM d CROSS JOIN labels l
+LEFT JOIN snap s ON s.as_of = d.as_of AND s.label = l.label
+WHERE l.always
+"""
+
+# The Delta labels of the snapshot.
+DELTA_ONLY_SNAPSHOT_SQL = f"SELECT as_of, label, value FROM ({DAILY_RISK_SNAPSHOT_SQL}) WHERE label LIKE '% Delta'"
+
+# Snapshot rows split into a pod's own figures and the summary.
+STACK_DETAIL_AND_SUMMARY_SQL = f"""
+SELECT s.as_of,
+       CASE WHEN EXISTS (SELECT 1 FROM desk_pods p WHERE starts_with(s.label, p.pod || ' '))
+            THEN 'Deltas' ELSE 'Summary' END AS part,
+       s.label, s.value
+FROM ({DAILY_RISK_SNAPSHOT_SQL}) s
+"""
