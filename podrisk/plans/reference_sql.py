@@ -667,3 +667,70 @@ SELECT s.as_of,
        s.label, s.value
 FROM ({DAILY_RISK_SNAPSHOT_SQL}) s
 """
+
+# ---- firm report ------------------------------------------------------------------
+
+# Sheet Alts of the chosen workbook minus the principal's Alts total Delta.
+LIQUID_VENTURES_DELTA_SQL = f"""
+SELECT s.as_of, s.value AS sheet_alts, r.delta AS principal_alts, s.value - r.delta AS value
+FROM ({SLICE_SERIES_SQL}) s
+JOIN ({PRINCIPAL_DELTA_ROLLUP_SQL}) r ON r.as_of = s.as_of AND r.asset = 'Alts' AND r.bucket = 'ALL'
+WHERE s.group_name = 'Alts'
+"""
+
+# Passive beta, liquid ventures, and the fund total including passive beta.
+INTEGRATE_FIRM_METRICS_SQL = f"""
+WITH passive AS ({PASSIVE_BETA_DELTA_SQL}),
+     snap AS ({DAILY_RISK_SNAPSHOT_SQL})
+SELECT as_of, 'Passive Beta Delta' AS label, value FROM passive
+UNION ALL
+SELECT p.as_of, 'Fund Total Delta',
+       COALESCE((SELECT s.value FROM snap s WHERE s.as_of = p.as_of AND s.label = 'Fund Total Delta'), 0.0)
+       + p.value
+FROM passive p
+UNION ALL
+SELECT as_of, 'Liquid Ventures Delta', value FROM ({LIQUID_VENTURES_DELTA_SQL})
+"""
+
+# The snapshot with the firm figures replacing or adding rows; source names the winner.
+MERGE_METRICS_LAST_WINS_SQL = f"""
+WITH snap AS ({DAILY_RISK_SNAPSHOT_SQL}),
+     firm AS ({INTEGRATE_FIRM_METRICS_SQL})
+SELECT as_of, label, value, 'firm' AS source FROM firm
+UNION ALL
+SELECT s.as_of, s.label, s.value, 'snapshot' FROM snap s
+WHERE NOT EXISTS (SELECT 1 FROM firm f WHERE f.as_of = s.as_of AND f.label = s.label)
+"""
+
+DAILY_FIRM_REPORT_SQL = f"SELECT as_of, label, value FROM ({MERGE_METRICS_LAST_WINS_SQL})"
+
+# Each report date and label beside the value exactly seven days earlier.
+WEEK_OVER_WEEK_SQL = f"""
+WITH report AS ({DAILY_FIRM_REPORT_SQL}),
+     d AS (SELECT DISTINCT as_of FROM report),
+     keys AS (
+         SELECT d.as_of, r.label FROM d JOIN report r
+           ON r.as_of = d.as_of OR r.as_of = d.as_of - INTERVAL 7 DAY
+         GROUP BY d.as_of, r.label
+     )
+SELECT k.as_of, k.label, c.value AS current, p.value AS prior
+FROM keys k
+LEFT JOIN report c ON c.as_of = k.as_of AND c.label = k.label
+LEFT JOIN report p ON p.as_of = CAST(k.as_of - INTERVAL 7 DAY AS DATE) AND p.label = k.label
+"""
+
+# Each report cell's value on every report date; absent or null values leave the cell alone.
+REPORT_CELL_FEED_SQL = f"""
+SELECT w.as_of, c.cell, c.section, c.label, c.period,
+       CASE c.period WHEN 'current' THEN w.current ELSE w.prior END AS value
+FROM ({WEEK_OVER_WEEK_SQL}) w JOIN report_cells c ON c.label = w.label
+WHERE (CASE c.period WHEN 'current' THEN w.current ELSE w.prior END) IS NOT NULL
+"""
+
+# Report labels on every report date, current beside prior; both absent gives no row.
+WEEKLY_REPORT_SQL = f"""
+SELECT w.as_of, w.label, w.current, w.prior
+FROM ({WEEK_OVER_WEEK_SQL}) w
+WHERE w.label IN (SELECT label FROM report_cells)
+  AND (w.current IS NOT NULL OR w.prior IS NOT NULL)
+"""
