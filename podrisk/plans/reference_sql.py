@@ -734,3 +734,44 @@ FROM ({WEEK_OVER_WEEK_SQL}) w
 WHERE w.label IN (SELECT label FROM report_cells)
   AND (w.current IS NOT NULL OR w.prior IS NOT NULL)
 """
+
+# ---- audits and written outputs -------------------------------------------------------
+
+# Sparse labels whose group has contributions but sums to exactly zero.
+DROP_ZERO_METRICS_SQL = "WITH " + CONTRIB_CTE + f""",
+levels AS (
+    SELECT as_of, pod, asset, bucket, {_DSUM.format(c='delta')} AS d, count(*) AS n
+    FROM contrib WHERE kind = 'desk' GROUP BY as_of, pod, asset, bucket
+    UNION ALL
+    SELECT as_of, pod, asset, 'ALL', {_DSUM.format(c='delta')}, count(*)
+    FROM contrib WHERE kind = 'desk' GROUP BY as_of, pod, asset
+    UNION ALL
+    SELECT as_of, pod, 'ALL', 'ALL', {_DSUM.format(c='delta')}, count(*)
+    FROM contrib WHERE kind = 'desk' GROUP BY as_of, pod
+),
+greeks AS (
+    SELECT as_of, pod, asset, 'Gamma' AS m, {_DSUM.format(c='gamma')} AS v, count(*) AS n
+    FROM contrib WHERE bucket = 'Options' AND asset IN ('BTC', 'ETH', 'SOL') GROUP BY as_of, pod, asset
+    UNION ALL
+    SELECT as_of, pod, asset, 'Vega', {_DSUM.format(c='vega')}, count(*)
+    FROM contrib WHERE bucket = 'Options' AND asset IN ('BTC', 'ETH', 'SOL') GROUP BY as_of, pod, asset
+)
+SELECT as_of, concat_ws(' ', pod, NULLIF(asset, 'ALL'), NULLIF(bucket, 'ALL'), 'Delta') AS label,
+       n AS contributions
+FROM levels WHERE d = 0
+UNION ALL
+SELECT as_of, pod || ' ' || asset || ' Options ' || m, n FROM greeks WHERE v = 0
+"""
+
+# Written outputs read back: each equals the rows it was written from.
+WRITE_DAILY_SNAPSHOT_SQL = DAILY_FIRM_REPORT_SQL
+WRITE_NODE_AUDIT_SQL = FIRST_MEASURES_BY_KEY_SQL
+WRITE_TIME_SERIES_SQL = APPEND_SERIES_SQL
+SNAPSHOT_STREAM_REFRESH_SQL = DAILY_RISK_SNAPSHOT_SQL
+
+# Saved firm snapshots of the latest date and of the date seven days before it.
+SCAN_SAVED_SNAPSHOTS_SQL = f"""
+WITH report AS ({DAILY_FIRM_REPORT_SQL}), latest AS (SELECT max(as_of) AS d FROM report)
+SELECT r.as_of, r.label, r.value FROM report r, latest
+WHERE r.as_of = latest.d OR r.as_of = CAST(latest.d - INTERVAL 7 DAY AS DATE)
+"""
