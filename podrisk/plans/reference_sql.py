@@ -775,3 +775,23 @@ WITH report AS ({DAILY_FIRM_REPORT_SQL}), latest AS (SELECT max(as_of) AS d FROM
 SELECT r.as_of, r.label, r.value FROM report r, latest
 WHERE r.as_of = latest.d OR r.as_of = CAST(latest.d - INTERVAL 7 DAY AS DATE)
 """
+
+# Input gaps per export date: no workbook, a zero BTC price or blank Alts and
+# Passive Beta members in the chosen workbook, and majors without a price leaf.
+VALIDATE_INPUTS_SQL = "WITH " + VALUATION_CTE + f""",
+d AS (SELECT DISTINCT as_of FROM ({INGEST_RISK_EXPORTS_SQL})),
+chosen AS (SELECT DISTINCT s.as_of, s.source FROM sliced s JOIN d USING (as_of))
+SELECT d.as_of, 'no_sheet' AS "check", '' AS detail FROM d
+WHERE d.as_of NOT IN (SELECT as_of FROM files)
+UNION ALL
+SELECT c.as_of, 'no_btc_price', c.source FROM chosen c JOIN price_series p ON p.source = c.source
+WHERE p.value = 0
+UNION ALL
+SELECT c.as_of, 'blank_member', m.group_name || ':' || m.ticker
+FROM chosen c JOIN files f ON f.source = c.source
+JOIN groups m ON m.file_id = f.file_id
+JOIN lookup l ON l.file_id = m.file_id AND l.ticker = m.ticker
+WHERE l.value IS NULL AND m.group_name IN ('Alts', 'Passive Beta')
+UNION ALL
+SELECT as_of, 'no_price_leaf', asset FROM ({REFERENCE_PRICES_SQL}) WHERE NOT found
+"""
