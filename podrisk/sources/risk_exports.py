@@ -82,7 +82,11 @@ def dated_files(lines: DataFrame) -> DataFrame:
     re-derive the date for every line of the scan joined to it. Lines get their
     date from this table only.
     """
-    return write_and_read(latest_deliveries(lines).where(F.col("as_of").isNotNull()), "dated_files")
+    # The date filter is applied to the written table: on the plan that builds
+    # it, the optimizer would push it through the windows and the aggregate
+    # (the date depends on the grouping key only) into the scan of the lines.
+    files = write_and_read(latest_deliveries(lines), "dated_files")
+    return files.where(F.col("as_of").isNotNull())
 
 
 def current_lines(lines: DataFrame, measures=MEASURES, trim: bool = True,
