@@ -28,7 +28,7 @@ def test_write_daily_snapshot_replaces_only_run_dates(spark, sf0001, tmp_path):
     out = str(tmp_path / "snapshots")
     report = firm.daily_firm_report(spark, sf0001)
     run_date = report.agg(F.min("as_of")).first()[0]
-    # Earlier output: one date outside the run and a stale row on a run date.
+    # Earlier output, made up for the test: one date outside the run and a stale row on a run date.
     earlier = spark.createDataFrame(
         [("kept", 1.0, OUTSIDE_DATE), ("stale", 2.0, run_date)], "label string, value double, as_of date")
     earlier.write.partitionBy("as_of").parquet(out)
