@@ -119,9 +119,10 @@ def test_stream_refresh_equals_batch_snapshot(spark, sf0001, odd_dir, tmp_path,
     assert_same(rows_of_spark(got), rows_of_spark(want))
     # Lines of files without a valid date are kept aside, not lost.
     lines = spark.read.parquet(f"{src}/risk_lines.parquet")
-    bad = lines.where(~F.col("export_path").rlike(r"\d{8}")).count()
+    undated = risk.date_from_path_digits(spark, src).where(~F.col("valid")).select("export_path")
+    bad = lines.join(undated, "export_path", "left_semi").count()
     quarantined = spark.read.parquet(f"{root}/quarantine").count() if os.path.exists(f"{root}/quarantine") else 0
-    assert quarantined >= bad
+    assert quarantined == bad
 
     # A restart over the same state finds nothing new and keeps the same result.
     again = refresh.snapshot_stream_refresh(spark, folder, root=root, files_per_trigger=1)
