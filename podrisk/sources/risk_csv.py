@@ -77,7 +77,7 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataF
     )
 
 
-def _fields(value: Column, width: int) -> Column:
+def csv_fields(value: Column, width: int) -> Column:
     """A CSV line as an array of ``width`` text cells (quotes honoured, blanks null)."""
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv(value, schema, {"mode": "PERMISSIVE"})
@@ -87,7 +87,7 @@ def _fields(value: Column, width: int) -> Column:
 def header_positions(lines: DataFrame, width: int) -> DataFrame:
     """Per file, a map from resolved column name to its 0-based position."""
     head = lines.where(F.col("line_no") <= HEADER_LINES).select(
-        "file", "line_no", F.posexplode(_fields(F.col("value"), width)).alias("pos", "cell"))
+        "file", "line_no", F.posexplode(csv_fields(F.col("value"), width)).alias("pos", "cell"))
     cells = head.groupBy("file", "pos").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("cell"))).alias("top"),
         F.max(F.when(F.col("line_no") == 2, F.col("cell"))).alias("bottom"),
@@ -119,7 +119,7 @@ def scan_risk_exports(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
                 "delta double, gamma double, vega double, price double")
     positions = broadcast_if_small(header_positions(lines, width), MAX_FILES)
     body = lines.where(F.col("line_no") > HEADER_LINES).join(positions, "file", "inner")
-    cells = body.select("file", "modified_at", "line_no", "cols", _fields(F.col("value"), width).alias("f"))
+    cells = body.select("file", "modified_at", "line_no", "cols", csv_fields(F.col("value"), width).alias("f"))
 
     def column(key: str) -> Column:
         pos = F.element_at(F.col("cols"), F.lit(EXPORT_COLUMNS[key]))

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from podrisk.sources.risk_csv import scan_risk_exports
+from tests.compare import assert_same, rows_of_spark
 
 
 def write_file(root, rel, rows):
@@ -107,3 +108,41 @@ def test_round_trip_of_loaded_lines(spark, sf0001, tmp_path):
                 assert (want is None or math.isnan(want)) and have is None or want == have, (r, c)
             else:
                 assert (want in blank and have in blank) or want == have, (r.export_path, r.row_no, c)
+
+
+def test_wide_snapshots_unpivot_per_file_headers(spark, tmp_path):
+    from podrisk.sources.saved_snapshots import read_wide_snapshots
+
+    root = str(tmp_path / "saved")
+    # Made-up saved snapshots for the test: headers differ by day, a blank index column.
+    write_file(root, "daily/snapshot 02052024.csv", [
+        ["", "Aster Delta", "Desk Delta", "BTC Price"],
+        ["0", "1.5", "-2", "60000.25"],
+    ])
+    write_file(root, "daily/snapshot 09052024.csv", [
+        ["", "Desk Delta", "Fund Total Delta, adjusted", "Birch Delta"],
+        ["0", "3", "", "nan"],
+    ])
+    got = {(str(r.as_of), r.label): r.value for r in read_wide_snapshots(spark, root).collect()}
+    assert got == {
+        ("2024-05-02", "Aster Delta"): 1.5,
+        ("2024-05-02", "Desk Delta"): -2.0,
+        ("2024-05-02", "BTC Price"): 60000.25,
+        ("2024-05-09", "Desk Delta"): 3.0,
+        ("2024-05-09", "Fund Total Delta, adjusted"): None,
+        ("2024-05-09", "Birch Delta"): None,
+    }
+
+
+def test_wide_snapshots_round_trip_of_the_snapshot(spark, sf0001, tmp_path):
+    from podrisk.plans import risk
+    from podrisk.sources.saved_snapshots import read_wide_snapshots
+
+    root = str(tmp_path / "saved")
+    snap = risk.daily_risk_snapshot(spark, sf0001).toPandas()
+    for as_of, part in snap.groupby("as_of"):
+        labels = list(part["label"])
+        values = [repr(float(v)) for v in part["value"]]
+        write_file(root, f"daily/Risk Snapshot {as_of.strftime('%d%m%Y')}.csv", [labels, values])
+    back = read_wide_snapshots(spark, root)
+    assert_same(rows_of_spark(back), rows_of_spark(risk.daily_risk_snapshot(spark, sf0001)))
