@@ -39,7 +39,8 @@ EXPORT_COLUMNS = {
 }
 MEASURE_COLUMNS = ("delta", "gamma", "vega", "price")
 HEADER_LINES = 2
-MAX_FILES = 1_000_000
+# Per-file tables (split offsets, header maps) broadcast while at most this many rows.
+MAX_FILES = 100_000
 
 
 def _decoded_path(path: Column) -> Column:

@@ -21,7 +21,8 @@ from podrisk.functions import ddmmyyyy_date, first_eight_digits
 from podrisk.session import broadcast_if_small
 from podrisk.sources.risk_csv import csv_fields, numbered_lines
 
-MAX_HEADER_CELLS = 10_000_000
+# Header cells (files x labels) broadcast while at most this many; beyond, a shuffle join.
+MAX_HEADER_CELLS = 1_000_000
 
 SNAPSHOT_SCHEMA = "as_of date, label string, value double"
 
