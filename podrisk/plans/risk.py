@@ -296,6 +296,7 @@ def daily_risk_snapshot_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     from podrisk.operators.compat import compat_snapshot
 
     lines = read_table(spark, data_dir, "risk_lines")
-    current = X.ingest_risk_exports(lines, trim=False, dedupe=False)
-    p = risk_plan(spark, data_dir)
-    return compat_snapshot(current, p.dates, p.pods, p.cfg)
+    files = X.dated_files(lines)
+    current = X.ingest_risk_exports(lines, trim=False, dedupe=False, files=files)
+    pods = PodSet.from_table(read_table(spark, data_dir, "desk_pods"))
+    return compat_snapshot(current, files.select("as_of").distinct(), pods, DEFAULT)
