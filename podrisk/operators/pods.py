@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from podrisk.session import broadcast_if_small
 
@@ -33,6 +34,11 @@ class PodSet:
         return self.desk + self.principal
 
 
-def pod_table(desk_pods: DataFrame) -> DataFrame:
-    """The pod table, marked for broadcast after a size check."""
-    return broadcast_if_small(desk_pods.select("pod", "kind"), MAX_PODS)
+def pod_table(desk_pods: DataFrame, pods: PodSet | None = None) -> DataFrame:
+    """The pod table, marked for broadcast after a size check.
+
+    A :class:`PodSet` read from the same table already proves it holds at most
+    ``MAX_PODS`` rows, so with one the check is not run again.
+    """
+    table = desk_pods.select("pod", "kind")
+    return F.broadcast(table) if pods is not None else broadcast_if_small(table, MAX_PODS)

@@ -66,8 +66,8 @@ def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEF
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
     dates = files.select("as_of").distinct()
-    return RiskPlan(lines, current, nodes, dates, PodSet.from_table(desk_pods),
-                    pod_table(desk_pods), cfg)
+    pods = PodSet.from_table(desk_pods)
+    return RiskPlan(lines, current, nodes, dates, pods, pod_table(desk_pods, pods), cfg)
 
 
 def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
