@@ -404,3 +404,12 @@ def test_strict_ingest_fails_on_undated_files(spark, sf0001):
     with pytest.raises(ValueError):
         risk.ingest_risk_exports(spark, sf0001, strict=True)
     assert risk.ingest_risk_exports(spark, sf0001).count() < lines.count()
+
+
+def test_line_scan_never_parses_dates(spark, sf0001):
+    """The export date is read per file; no date parse may reach the scan of the lines."""
+    for job in (risk.ingest_risk_exports, risk.first_measures_by_key, risk.risk_contributions):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.split("\n") if "risk_lines.parquet" in line]
+        assert scans, job.__name__
+        assert not any("regexp_extract" in line or "gettimestamp" in line for line in scans), scans
