@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,16 +50,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataF
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (local runs and tests) a fresh local folder is created and set.
+    It is the cluster's ``spark.checkpoint.dir``, or the folder already set with
+    ``SparkContext.setCheckpointDir``. A session that runs on one machine may have
+    neither and gets a fresh local folder. Elsewhere executors could not read
+    each other's files there, so a missing setting is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        import tempfile
-
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share"
+            )
         configured = tempfile.mkdtemp(prefix="podrisk-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
