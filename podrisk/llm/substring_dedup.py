@@ -6,7 +6,7 @@ included. The work takes two passes:
 
 1. Each task counts its windows in a count-min sketch. The merged sketches never
    count a window too low, so a window estimated to be unique is unique.
-2. Only windows estimated to be repeated are grouped, by a 128-bit hash, which
+2. Only windows estimated to be repeated are grouped, by a 96-bit hash, which
    settles exactly which of them are.
 
 The sketch has a fixed size. A corpus that outgrows it sends more windows to the
@@ -15,10 +15,13 @@ second pass, and the result stays the same.
 
 from __future__ import annotations
 
+import functools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,30 +122,40 @@ def merge_part(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         [
             pa.array([key[0].as_py()], pa.int32()),
             pa.array([key[1].as_py()], pa.int32()),
-            pa.array([np.packbits(seen == 2).tobytes()], pa.binary()),
+            pa.array([zlib.compress(np.packbits(seen == 2).tobytes(), 1)], pa.binary()),
         ],
         names=["row", "part", "bits"],
     )
 
 
-def repeated_cells(docs: DataFrame, size: int, rows: int, bits: int) -> np.ndarray:
-    """The merged sketch as one bit per cell, ``rows * 2**bits / 8`` bytes at any corpus size."""
+def repeated_cells(docs: DataFrame, size: int, rows: int, bits: int) -> dict:
+    """The merged sketch as compressed bits by row and part.
+
+    It never takes more than ``rows * 2**bits / 8`` bytes, whatever the corpus.
+    """
     parts = (
         docs.select("text")
         .mapInArrow(count_windows(size, rows, bits), "row int, part int, cells binary")
         .groupBy("row", "part")
         .applyInArrow(merge_part, "row int, part int, bits binary")
     )
-    sketch = np.zeros((rows, 1 << max(0, bits - PART_BITS), (1 << PART_BITS) // 8), dtype=np.uint8)
-    for part in parts.collect():
-        sketch[part.row, part.part] = np.frombuffer(part.bits, dtype=np.uint8)
-    return sketch.reshape(rows, -1)
+    return {(p.row, p.part): bytes(p.bits) for p in parts.collect()}
+
 
+@functools.lru_cache(maxsize=1)
+def unpacked(sketch: Broadcast, rows: int, bits: int) -> np.ndarray:
+    """The bits of every row of the sketch, once per worker."""
+    out = np.zeros((rows, 1 << (bits - PART_BITS), 1 << (PART_BITS - 3)), dtype=np.uint8)
+    for at, packed in sketch.value.items():
+        out[at] = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+    return out.reshape(rows, -1)
 
-def suspects(size: int, sketch, bits: int, n_groups: int):
+
+def suspects(size: int, sketch: Broadcast, rows: int, bits: int, n_groups: int):
     """Windows estimated to be repeated, packed by group of hashes.
 
-    Each window carries its document's key and its first word's place.
+    Each window carries its document's key and the place of its first word, which is
+    kept as the distance from the window before it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +166,14 @@ def suspects(size: int, sketch, bits: int, n_groups: int):
                 starts, hashes = window_starts(words, size), hash_words(words)
                 ways = [hash_windows(hashes, starts, size, way) for way in (0, 1)]
                 maybe = np.ones(len(starts), dtype=bool)
-                for row in range(len(sketch.value)):
+                for row, twice in enumerate(unpacked(sketch, rows, bits)):
                     cell = sketch_cells(*ways, row, bits).astype(np.int64)
-                    held = sketch.value[row][cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)
+                    held = twice[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)
                     maybe &= (held & 1).astype(bool)
                 doc = text_of(words, starts[maybe])
                 at = starts[maybe] - words.first[doc]
-                kept.append((ways[0][maybe], ways[1][maybe], doc + begin, at.astype(np.int32)))
+                first = (ways[0][maybe] >> np.uint64(32)).astype(np.uint32)
+                kept.append((first, ways[1][maybe], doc + begin, at.astype(np.int32)))
             if not kept:
                 continue
             first, second, doc, at = (np.concatenate(x) for x in zip(*kept, strict=True))
@@ -174,7 +188,7 @@ def suspects(size: int, sketch, bits: int, n_groups: int):
                 columns["first"].append(first[of].tobytes())
                 columns["second"].append(second[of].tobytes())
                 columns["row_key"].append(row[doc[of]].tobytes())
-                columns["at"].append(at[of].tobytes())
+                columns["at"].append(np.diff(at[of], prepend=np.int32(0)).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(present.astype(np.int32))]
                 + [pa.array(x, pa.binary()) for x in columns.values()],
@@ -188,14 +202,14 @@ def confirm(n_homes: int):
     """Of one group of suspects, the windows whose hash really occurs more than once."""
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = {"first": np.uint64, "second": np.uint64, "row_key": np.int64, "at": np.int32}
+        columns = {"first": np.uint32, "second": np.uint64, "row_key": np.int64, "at": np.int32}
         blobs = {name: [] for name in columns}
         for batch in batches:
-            for name in columns:
-                blobs[name].extend(batch.column(name).to_pylist())
-        first, second, row, at = (
-            np.frombuffer(b"".join(blobs.pop(name)), dtype=kind) for name, kind in columns.items()
-        )
+            for name, kind in columns.items():
+                packed = batch.column(name).to_pylist()
+                blobs[name].extend(np.frombuffer(x, dtype=kind) for x in packed)
+        blobs["at"] = [np.cumsum(gaps, dtype=np.int32) for gaps in blobs["at"]]
+        first, second, row, at = (np.concatenate(blobs.pop(name)) for name in columns)
         order = np.lexsort((second, first))
         same = (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)
         repeated = order[np.append(same, False) | np.append(False, same)]
@@ -300,7 +314,7 @@ def remove_repeated_passages(
     found = (
         docs.select("row_key", "text")
         .mapInArrow(
-            suspects(window, sketch, sketch_bits, n_groups),
+            suspects(window, sketch, sketch_rows, sketch_bits, n_groups),
             "group int, first binary, second binary, row_key binary, at binary",
         )
         .groupBy("group")
