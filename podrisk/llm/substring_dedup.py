@@ -36,7 +36,7 @@ from podrisk.llm.words import (
 )
 
 SKETCH_ROWS = 2
-SKETCH_BITS = 29
+SKETCH_BITS = 28
 PART_BITS = 22
 # Text that one group of the last pass rebuilds, and windows that one group of
 # the second pass compares, on average.
@@ -81,7 +81,7 @@ def count_windows(size: int, rows: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = [[] for _ in range(rows)]
-            for _, texts in text_slices(batch.column("text"), 4 << 20):
+            for _, texts in text_slices(batch.column("text")):
                 words = find_words(texts)
                 starts, hashes = window_starts(words, size), hash_words(words)
                 ways = [hash_windows(hashes, starts, size, way) for way in (0, 1)]
@@ -161,7 +161,7 @@ def suspects(size: int, sketch: Broadcast, rows: int, bits: int, n_groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for begin, texts in text_slices(batch.column("text"), 4 << 20):
+            for begin, texts in text_slices(batch.column("text")):
                 words = find_words(texts)
                 starts, hashes = window_starts(words, size), hash_words(words)
                 ways = [hash_windows(hashes, starts, size, way) for way in (0, 1)]

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1 << 12
 
 _IS_WORD = np.ones(256, dtype=bool)
