@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podrisk.llm.components import components
+from podrisk.llm.substring_dedup import repeated_cells, unpacked
 from podrisk.llm.words import (
     find_words,
     hash_windows,
@@ -36,6 +38,9 @@ BANDS = 24
 BAND_SLOTS = 5
 # A shingle's key holds its text's place in the slice above 52 bits of its hash.
 HASH_BITS = np.uint64(52)
+RARE_BITS = 28
+# Bits that tell for how many of a text's shingles their number is odd.
+PARITY_BITS = 1024
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -129,18 +134,97 @@ def similar(threshold: float):
     return run
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose texts are similar, checked on the whole texts."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = write_and_read(
-        docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "candidate-texts"
-    )
+def confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose whole texts are similar."""
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(
         similar(threshold), pairs.select("a", "b").schema
     )
 
 
+def with_leaders(own: DataFrame) -> DataFrame:
+    """Bands of several texts, each with the text that the others are compared with first.
+
+    That is the text whose bands are the most common ones. Where many texts are edited
+    copies of one original, the original has most of its bands in common with them, so
+    it is found and the copies need not be compared with each other.
+    """
+    sizes = own.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = write_and_read(own.join(sizes, "band"), "near-bands")
+    common = shared.groupBy("node").agg(F.sum("n").alias("common"))
+    ranked = shared.join(common, "node")
+    leader = F.max_by("node", F.struct("common", -F.col("node"))).alias("leader")
+    return shared.drop("n").join(ranked.groupBy("band").agg(leader), "band")
+
+
+def several_classes(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``groups`` (``band, node`` and others) whose band holds several classes.
+
+    Adds the node's ``class`` and the band's ``largest`` class. Every pair of different
+    classes has a text outside the largest one.
+    """
+    labelled = groups.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    largest = (
+        labelled.groupBy("band", "class")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("k"))
+        .where("k > 1")
+        .drop("k")
+    )
+    return labelled.join(largest, "band")
+
+
+def rarest_shingles(threshold: float, sketch: Broadcast):
+    """Of each text, the shingles of which a similar text must share at least one.
+
+    With all shingles in one fixed order, two sets with a Jaccard of ``threshold`` meet
+    within the first ``n - threshold * n + 1`` of each. The order begins with shingles that
+    the sketch has counted once. Those can't be shared and are left out; ``held`` is the
+    number of the others, which bounds what the text can have in common with any other.
+    ``parity`` bounds their difference: each shingle in only one of two texts changes one
+    bit at most.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in text_slices(batch.column("text")):
+                keys, _ = shingles(texts)
+                owner = (keys >> HASH_BITS).astype(np.int64)
+                value = keys & np.uint64((1 << 52) - 1)
+                cell = (value >> np.uint64(52 - RARE_BITS)).astype(np.int64)
+                twice = unpacked(sketch, 1, RARE_BITS)[0]
+                n = np.bincount(owner, minlength=len(texts))
+                n_words = np.diff(find_words(texts).first)
+                shared = (twice[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+                shared |= n_words[owner] < SHINGLE_WORDS
+                order = np.argsort(2 * owner + shared, kind="stable")
+                rank = np.arange(len(keys)) - np.repeat(np.cumsum(n) - n, n)
+                first = n - np.ceil(threshold * n - 1e-9).astype(np.int64) + 1
+                kept = order[(rank < first[owner[order]]) & shared[order]]
+                held = np.bincount(owner[shared], minlength=len(texts))
+                bit = owner * PARITY_BITS + (value & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+                odd = np.bincount(bit, minlength=len(texts) * PARITY_BITS) & 1
+                longs = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(texts), -1)
+                ends = np.arange(len(kept) + 1, dtype=np.int32) * longs.shape[1]
+                parity = pa.ListArray.from_arrays(
+                    pa.array(ends), pa.array(longs[owner[kept]].ravel())
+                )
+                node = batch.column("node").slice(begin, len(texts)).take(pa.array(owner[kept]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        node,
+                        pa.array(n[owner[kept]].astype(np.int32)),
+                        pa.array(held[owner[kept]].astype(np.int32)),
+                        parity,
+                        pa.array(value[kept].astype(np.int64)),
+                    ],
+                    names=["node", "size", "held", "parity", "band"],
+                )
+
+    return run
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, band_slots: int = BAND_SLOTS
 ) -> DataFrame:
@@ -167,45 +251,52 @@ def near_duplicate_classes(
         keyed.join(nodes, "digest").select("doc_id", "node", "size", "bands"), "near-members"
     )
     own = members.where("doc_id = node").select("node", "size", F.explode("bands").alias("band"))
-    leaders = own.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = write_and_read(own.join(leaders.where("low < high"), "band"), "near-bands")
+    shared = write_and_read(with_leaders(own), "near-leaders")
+    # The texts to compare grow with the corpus, so neither side is broadcast.
+    candidates = shared.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    texts = write_and_read(
+        docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), "near-texts"
+    )
 
-    # First, each text against the least and the greatest id of its bands.
+    # First, each text against the leader of each of its bands.
     first = write_and_read(
-        shared.select("node", F.explode(F.array("low", "high")).alias("leader"))
-        .where("node <> leader")
+        shared.where("node <> leader")
         .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
         .distinct(),
         "near-pairs",
     )
-    links = write_and_read(confirmed(first, docs, similarity), "near-links")
+    links = write_and_read(confirmed(first, texts, similarity), "near-links")
     classes = components(links)
 
-    # Then, where a band still holds several classes, its texts outside the largest
-    # one against all others of another class. Pairs within a class need no check.
-    labelled = shared.join(classes, "node", "left").select(
-        "band", "node", "size", F.coalesce("class", "node").alias("class")
-    )
-    largest = (
-        labelled.groupBy("band", "class")
-        .agg(F.count("*").alias("n"))
-        .groupBy("band")
-        .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("k"))
-        .where("k > 1")
-        .drop("k")
+    # Then the texts of bands that still hold several classes. Two similar texts share
+    # one of their rarest shingles, so only texts that do are compared.
+    open_texts = several_classes(shared, classes).select(F.col("node").alias("doc_id")).distinct()
+    texts = write_and_read(texts.join(open_texts, "doc_id", "left_semi"), "near-texts")
+    context = docs.sparkSession.sparkContext
+    sketch = context.broadcast(repeated_cells(texts, SHINGLE_WORDS, 1, RARE_BITS))
+    rare = write_and_read(
+        texts.select(F.col("doc_id").alias("node"), "text").mapInArrow(
+            rarest_shingles(similarity, sketch), "node long, size int, held int, parity array<long>, band long"
+        ),
+        "near-rare",
     )
-    mixed = write_and_read(labelled.join(largest, "band"), "near-mixed")
+    mixed = write_and_read(several_classes(rare, classes), "near-mixed")
     a, b = mixed.where("class <> largest").alias("a"), mixed.alias("b")
+    common, sizes = F.least("a.held", "b.held"), F.col("a.size") + F.col("b.size")
+    differ = F.expr(
+        """aggregate(zip_with(a.parity, b.parity, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)"""
+    )
     rest = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.class") != F.col("b.class")))
-        .where(F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))
+        .where(common >= similarity * (sizes - common) - 1e-9)
+        .where(differ <= (1 - similarity) / (1 + similarity) * sizes + 1e-9)
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
     rest = write_and_read(rest, "near-rest")
     if not rest.isEmpty():
-        more = write_and_read(confirmed(rest, docs, similarity), "near-links")
+        more = write_and_read(confirmed(rest, texts, similarity), "near-links")
         classes = components(links.union(more))
     return members.join(classes, "node", "left").select(
         "doc_id", F.coalesce("class", "node").alias("class_id")
