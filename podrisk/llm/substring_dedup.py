@@ -91,7 +91,9 @@ def count_windows(size: int, rows: int, bits: int):
                 found = np.sort(np.concatenate([np.zeros(0, np.uint32), *cells[row]]))
                 cells[row] = []
                 # "Twice" says as much as any higher count.
-                found = found[np.append([True] * min(2, len(found)), found[2:] != found[:-2])]
+                thrice = np.zeros(len(found), dtype=bool)
+                thrice[2:] = found[2:] == found[:-2]
+                found = found[~thrice]
                 part = found >> PART_BITS
                 cuts = np.flatnonzero(np.diff(part, prepend=-1))
                 inside = (found & ((1 << PART_BITS) - 1)).astype(np.int64)
