@@ -136,7 +136,7 @@ SELECT as_of, pod, book, underlier, strategy, ticker, level, delta, gamma, vega,
 
 SELECT_EXACT_PATH_SQL = "WITH " + NODES_CTE + """
 SELECT d.as_of, p.pod, x.asset, COALESCE(n.delta, 0.0) AS delta
-FROM dates d
+FROM (SELECT DISTINCT as_of FROM nodes) d
 CROSS JOIN desk_pods p
 CROSS JOIN (VALUES ('BTC'), ('ETH'), ('SOL')) x(asset)
 LEFT JOIN nodes n ON n.as_of = d.as_of AND n.pod = p.pod AND n.book = 'Crypto'

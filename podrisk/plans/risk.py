@@ -113,7 +113,7 @@ def first_measures_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_exact_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core leaf Delta of each configured pod and major on every date."""
     p = risk_plan(spark, data_dir)
-    return N.select_exact_path(p.nodes, p.pods, p.dates, p.cfg)
+    return N.select_exact_path(p.nodes, p.pods, p.nodes.select("as_of").distinct(), p.cfg)
 
 
 def select_subtotal_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ from podrisk.session import broadcast_if_small, read_table, work_dir
 from podrisk.sources import sinks
 
 
+SNAPSHOT_SCHEMA = "label string, value double, as_of date"
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                   desk_pods: DataFrame, cfg: RiskConfig = DEFAULT) -> None:
     """Land one micro-batch of loaded lines and recompute the snapshot of its dates."""
@@ -79,7 +82,8 @@ def snapshot_stream_refresh(spark: SparkSession, data_dir: str, root: str | None
         .start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/snapshots").select("as_of", "label", "value")
-    except Exception:
-        return spark.createDataFrame([], "as_of date, label string, value double")
+    # An empty write makes the folder, so that reading works before any snapshot exists.
+    snapshots = f"{root}/snapshots"
+    empty = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    empty.write.mode("append").partitionBy("as_of").parquet(snapshots)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots).select("as_of", "label", "value")
