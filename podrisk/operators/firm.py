@@ -19,13 +19,17 @@ def chosen_workbooks(sliced: DataFrame) -> DataFrame:
     return sliced.groupBy("as_of").agg(F.min("source").alias("source"))
 
 
-def passive_beta_delta(sliced: DataFrame, price_series: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Sheet passive beta plus ``mining_units`` x the same workbook's BTC reference price."""
+def passive_beta_delta(sliced: DataFrame, price_series: DataFrame, cfg: RiskConfig = DEFAULT,
+                       blank_price: float | None = 0.0) -> DataFrame:
+    """Sheet passive beta plus ``mining_units`` x the same workbook's BTC reference price.
+
+    ``blank_price`` stands in for a price that is missing; None makes the result null.
+    """
     pb = sliced.where(F.col("group_name") == "Passive Beta").select(
         "as_of", "source", F.col("value").alias("passive_beta"))
     prices = price_series.select("source", F.col("value").alias("btc_price"))
     joined = pb.join(prices, "source", "left").select(
-        "as_of", "passive_beta", F.coalesce(F.col("btc_price"), F.lit(0.0)).alias("btc_price"))
+        "as_of", "passive_beta", F.coalesce(F.col("btc_price"), F.lit(blank_price).cast("double")).alias("btc_price"))
     return joined.select(
         "as_of", "passive_beta", "btc_price",
         (F.col("passive_beta") + F.lit(cfg.mining_units) * F.col("btc_price")).alias("value"),

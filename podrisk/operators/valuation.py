@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
-from podrisk.session import broadcast_if_small
 
 GROUPS = ("BTC", "ETH", "SOL", "Alts", "Passive Beta")
 SERIES_COLUMNS = ("as_of", "source", "group_name", "metric", "value")
-MAX_GROUPS = 100_000
 
 
 def workbook_files(ingested: DataFrame) -> DataFrame:
@@ -104,19 +102,20 @@ def blank_members(groups: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def group_names(group_members: DataFrame) -> Column:
+    """All group names as one array, found while the query runs."""
+    return group_members.agg(F.collect_set("group_name")).scalar()
+
+
 def caller_group_series(group_members: DataFrame, lookup: DataFrame, files: DataFrame,
                         cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Market value per workbook for caller-defined, possibly overlapping, ticker groups."""
-    names = [r.group_name for r in group_members.select("group_name").distinct()
-             .limit(MAX_GROUPS + 1).collect()]
-    if len(names) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} caller groups")
-    members = broadcast_if_small(group_members.select("group_name", "ticker").distinct(), MAX_GROUPS)
+    members = group_members.select("group_name", "ticker").distinct()
     sums = (
         lookup.join(members, "ticker", "inner")
         .groupBy("file_id", "group_name").agg(F.sum("value").alias("value"))
     )
-    grid = _group_grid(files, F.array(*[F.lit(n) for n in sorted(names)]).cast("array<string>"))
+    grid = _group_grid(files, group_names(group_members))
     return grid.join(sums, ["file_id", "group_name"], "left").select(
         "as_of", "source", "group_name", F.lit(cfg.market_value_header).alias("metric"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
@@ -146,3 +145,64 @@ def slice_series(series: DataFrame) -> DataFrame:
 def append_series(group_series: DataFrame, price_series: DataFrame) -> DataFrame:
     """The group series and the price series stacked into one long series."""
     return group_series.select(*SERIES_COLUMNS).unionByName(price_series.select(*SERIES_COLUMNS))
+
+
+def metric_series(selected: DataFrame, sheet_lines: DataFrame, group_members: DataFrame,
+                  metrics: list[str] | None = None) -> DataFrame:
+    """Per workbook, caller group and metric, the members' cells summed.
+
+    ``selected`` has ``file_id, path, dir_date``; workbooks without a folder
+    date are left out. A ticker counts by its first row in the workbook, and a
+    repeated header by its first cell there. Blank cells and absent tickers add
+    nothing; every metric that a workbook has gives a row for every group.
+    """
+    files = selected.where(F.col("dir_date").isNotNull()).select(
+        "file_id", F.col("dir_date").alias("as_of"), F.col("path").alias("source"))
+    rows = sheet_lines.join(files.select("file_id"), "file_id", "left_semi")
+    wanted = F.lit(True) if metrics is None else F.col("metric").isin(metrics)
+    present = rows.select("file_id", F.explode(F.array_distinct("cells.header")).alias("metric")).where(
+        F.col("metric").isNotNull() & wanted).distinct()
+    members = group_members.select("group_name", "ticker").distinct()
+    first_rows = (
+        rows.join(members, "ticker", "left_semi")
+        .groupBy("file_id", "ticker").agg(F.min_by("cells", "row_no").alias("cells"))
+    )
+    first_cells = F.expr("filter(cells, (c, i) -> array_position(cells.header, c.header) = i + 1)")
+    sums = (
+        first_rows.select("file_id", "ticker", F.inline(first_cells)).withColumnRenamed("header", "metric")
+        .where(wanted).join(members, "ticker")
+        .groupBy("file_id", "group_name", "metric").agg(F.sum("value").alias("value"))
+    )
+    grid = present.withColumn("group_name", F.explode(group_names(group_members)))
+    return grid.join(sums, ["file_id", "group_name", "metric"], "left").join(files, "file_id").select(
+        "as_of", "source", "group_name", "metric", F.coalesce("value", F.lit(0.0)).alias("value"))
+
+
+def compat_group_series(section: DataFrame, lookup: DataFrame, files: DataFrame,
+                        cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Group values as first reported: members may count twice, and one blank member voids its group.
+
+    Majors and totals inside the alt section count as alts, and a passive
+    ticker of a major counts once more when it stands in the section.
+    """
+    in_section = section.select(
+        "file_id", F.when(F.col("ticker").endswith(cfg.passive_suffix), "Passive Beta").otherwise("Alts")
+        .alias("group_name"), "ticker")
+    fixed = [(x, x) for x in cfg.majors] + [("Passive Beta", t) for t in cfg.passive_fixed]
+    always = files.select("file_id", F.inline(F.array(*[
+        F.struct(F.lit(g).alias("group_name"), F.lit(t).alias("ticker")) for g, t in fixed])))
+    sums = always.unionByName(in_section).join(lookup, ["file_id", "ticker"]).groupBy("file_id", "group_name").agg(
+        F.sum("value").alias("total"), F.count_if(F.col("value").isNull()).alias("blanks"))
+    value = F.when(F.col("blanks").isNull(), 0.0).when(F.col("blanks") == 0, F.col("total"))
+    grid = _group_grid(files, F.array(*[F.lit(g) for g in GROUPS]))
+    return grid.join(sums, ["file_id", "group_name"], "left").select(
+        "as_of", "source", "group_name", F.lit(cfg.market_value_header).alias("metric"), value.alias("value"))
+
+
+def compat_price_series(ingested: DataFrame, files: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """The BTC reference price as first reported: null when blank, 0 only without a BTC row."""
+    btc = ingested.where(F.col("ticker") == "BTC").groupBy("file_id").agg(
+        F.min("row_no").alias("row_no"), F.min_by("reference_price", "row_no").alias("price"))
+    return files.join(btc, "file_id", "left").select(
+        "as_of", "source", F.lit("BTC").alias("group_name"), F.lit(cfg.price_header).alias("metric"),
+        F.when(F.col("row_no").isNull(), 0.0).otherwise(F.col("price")).alias("value"))

@@ -66,3 +66,24 @@ def missing_prior_dates(report_dates: DataFrame, all_dates: DataFrame, cfg: Risk
     """Report dates with no data ``lag_days`` earlier."""
     prior = all_dates.select(F.date_add("as_of", cfg.lag_days).alias("as_of"))
     return report_dates.join(prior, "as_of", "left_anti")
+
+
+def metric_changes(report: DataFrame) -> DataFrame:
+    """Each figure of each date with its change since exactly one and seven days earlier.
+
+    A change is null when the earlier date lacks the figure: gaps are not
+    bridged. Earlier figures are shifted onto the later date and aggregated
+    with it, so each figure is shuffled by its key and no table joins itself.
+    """
+    def shifted(days: int, into: str) -> DataFrame:
+        columns = [F.col("value").alias(c) if c == into else F.lit(None).cast("double").alias(c)
+                   for c in ("value", "day_before", "week_before")]
+        return report.select(F.date_add("as_of", days).alias("as_of"), "label", F.lit(days == 0).alias("shown"), *columns)
+
+    both = shifted(0, "value").unionByName(shifted(1, "day_before")).unionByName(shifted(7, "week_before"))
+    figures = both.groupBy("as_of", "label").agg(
+        F.bool_or("shown").alias("shown"), *[F.max(c).alias(c) for c in ("value", "day_before", "week_before")])
+    return figures.where("shown").select(
+        "as_of", "label", "value",
+        F.round(F.col("value") - F.col("day_before"), 4).alias("day_change"),
+        F.round(F.col("value") - F.col("week_before"), 4).alias("week_change"))

@@ -7,6 +7,7 @@ for the report layout, ``report_cells``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from podrisk.operators import firm as FM
 from podrisk.operators import rollup as R
 from podrisk.operators import valuation as V
 from podrisk.operators import weekly as W
-from podrisk.plans.risk import RiskPlan, risk_plan, snapshot_of
-from podrisk.plans.valuation import ValuationPlan, valuation_plan
-from podrisk.session import materialize, read_table
+from podrisk.operators.exposure import reconcile_sources
+from podrisk.plans.risk import RiskPlan, daily_risk_snapshot_compat, risk_plan, snapshot_of
+from podrisk.plans.valuation import ValuationPlan, compat_series, valuation_plan
+from podrisk.session import date_table, materialize, read_table
 
 
 @dataclass
@@ -63,8 +65,10 @@ class FirmPlan:
                                   blank, self.risk.prices)
 
 
-def firm_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT) -> FirmPlan:
-    return FirmPlan(risk_plan(spark, data_dir, cfg), valuation_plan(spark, data_dir, cfg), cfg)
+def firm_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
+              only: DataFrame | None = None) -> FirmPlan:
+    """The shared plan of the firm jobs, for all dates or ``only`` those of a table."""
+    return FirmPlan(risk_plan(spark, data_dir, cfg, only=only), valuation_plan(spark, data_dir, cfg, only=only), cfg)
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -87,9 +91,40 @@ def integrate_firm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_plan(spark, data_dir).firm
 
 
-def daily_firm_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full daily firm metric set."""
-    return firm_plan(spark, data_dir).report
+def daily_firm_report(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
+    """The full daily firm metric set of every date, or of the given ones."""
+    only = None if dates is None else date_table(spark, dates)
+    return firm_plan(spark, data_dir, only=only).report
+
+
+def daily_firm_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firm report computed the way the original report did, defects included.
+
+    A figure that a blank sheet cell makes unknown is null.
+    """
+    snapshot = materialize(daily_risk_snapshot_compat(spark, data_dir))
+    series = materialize(compat_series(valuation_plan(spark, data_dir)))
+    priced = F.col("metric") == DEFAULT.price_header
+    sliced = V.slice_series(series.where(~priced))
+    passive = FM.passive_beta_delta(sliced, series.where(priced), DEFAULT, blank_price=None)
+    principals = read_table(spark, data_dir, "desk_pods").where(F.col("kind") == "principal")
+    alts = snapshot.join(principals.select(F.concat("pod", F.lit(" Alts Delta")).alias("label")), "label", "left_semi")
+    rollup = alts.groupBy("as_of").agg(F.sum("value").alias("delta")).select(
+        "as_of", F.lit("Alts").alias("asset"), F.lit(R.ALL).alias("bucket"), "delta")
+    firm = FM.integrate_firm_metrics(passive, FM.liquid_ventures_delta(sliced, rollup), snapshot)
+    return FM.daily_firm_report(snapshot, firm)
+
+
+def metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each firm metric with its change since the day before and the week before."""
+    return W.metric_changes(firm_plan(spark, data_dir).report)
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's spot Delta in the exports beside its market value in the day's workbook."""
+    p = firm_plan(spark, data_dir)
+    return reconcile_sources(p.risk.contributions, p.risk.dates, FM.chosen_workbooks(p.sliced),
+                             p.val.groups, p.val.lookup, p.val.files)
 
 
 def merge_metrics_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +154,13 @@ def prior_week_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None = None,
                   strict: bool = False) -> DataFrame:
     """Each report figure of the report dates beside the same figure a week earlier."""
-    p = firm_plan(spark, data_dir)
+    chosen = read = None
+    if report_dates is not None:
+        chosen = date_table(spark, report_dates)
+        read = chosen.unionByName(chosen.select(F.date_sub("as_of", DEFAULT.lag_days).alias("as_of"))).distinct()
+    p = firm_plan(spark, data_dir, only=read)
     report = p.report
     wow = W.week_over_week(report, p.cfg)
-    chosen = None
-    if report_dates is not None:
-        chosen = spark.createDataFrame([(d,) for d in report_dates], "as_of date")
     if strict:
         dates = report.select("as_of").distinct()
         missing = W.missing_prior_dates(chosen if chosen is not None else dates, dates, p.cfg)
@@ -148,7 +184,3 @@ def wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     p = firm_plan(spark, data_dir)
     return _wide(p.report, report_labels(p.risk.pods, p.cfg))
-
-
-def firm_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk_plan(spark, data_dir).dates.select(F.col("as_of"))

@@ -9,6 +9,7 @@ the contribution rules, aggregate once, then take small views.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from podrisk.operators import nodes as N
 from podrisk.operators import rollup as R
 from podrisk.operators import snapshot as S
 from podrisk.operators import contributions as C
+from podrisk.operators import exposure as E
 from podrisk.operators.labels import metric_label as _metric_label
 from podrisk.operators.pods import PodSet, pod_table
-from podrisk.session import materialize, read_table
+from podrisk.session import date_table, materialize, read_table
 from podrisk.sources import risk_exports as X
 
 
@@ -60,9 +62,11 @@ class RiskPlan:
 
 
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
-                   measures=X.MEASURES, trim: bool = True) -> RiskPlan:
-    """The shared plan over given loaded lines and pod table."""
+                   measures=X.MEASURES, trim: bool = True, only: DataFrame | None = None) -> RiskPlan:
+    """The shared plan over given loaded lines and pod table, for all dates or ``only`` those of a table."""
     files = X.dated_files(lines)
+    if only is not None:
+        files = files.join(only, "as_of", "left_semi")
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
     dates = files.select("as_of").distinct()
@@ -71,10 +75,10 @@ def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEF
 
 
 def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-              measures=X.MEASURES, trim: bool = True) -> RiskPlan:
+              measures=X.MEASURES, trim: bool = True, only: DataFrame | None = None) -> RiskPlan:
     """The shared plan over the ``risk_lines`` and ``desk_pods`` tables of a data folder."""
     return risk_plan_from(read_table(spark, data_dir, "risk_lines"),
-                          read_table(spark, data_dir, "desk_pods"), cfg, measures, trim)
+                          read_table(spark, data_dir, "desk_pods"), cfg, measures, trim, only)
 
 
 # ---- ingest and nodes -------------------------------------------------------
@@ -262,9 +266,10 @@ def snapshot_of(p: RiskPlan, measures=X.MEASURES) -> DataFrame:
     return S.daily_risk_snapshot(p.totals, prices, p.dates, p.pods, p.cfg, measures)
 
 
-def daily_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full daily risk metric set of every date."""
-    return snapshot_of(risk_plan(spark, data_dir))
+def daily_risk_snapshot(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
+    """The full daily risk metric set of every date, or of the given ones."""
+    only = None if dates is None else date_table(spark, dates)
+    return snapshot_of(risk_plan(spark, data_dir, only=only))
 
 
 def densify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +305,17 @@ def daily_risk_snapshot_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     current = X.ingest_risk_exports(lines, trim=False, dedupe=False, files=files)
     pods = PodSet.from_table(read_table(spark, data_dir, "desk_pods"))
     return compat_snapshot(current, files.select("as_of").distinct(), pods, DEFAULT)
+
+
+# ---- explanation of changes and market risk ---------------------------------
+
+def weekly_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions behind each pod's change of Delta over a week, largest first."""
+    p = risk_plan(spark, data_dir)
+    return E.change_drivers(p.contributions, p.dates, p.cfg)
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day historical value at risk and volatility per pod, desk and fund."""
+    p = risk_plan(spark, data_dir)
+    return E.value_at_risk(p.contributions, p.nodes, p.dates, p.cfg)

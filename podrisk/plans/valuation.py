@@ -12,6 +12,7 @@ from functools import cached_property
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.operators import valuation as V
@@ -66,10 +67,13 @@ class ValuationPlan:
 
 
 def valuation_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-                   start_date: date | None = None) -> ValuationPlan:
+                   start_date: date | None = None, only: DataFrame | None = None) -> ValuationPlan:
+    """The shared plan over the archive, for all dates or ``only`` those of a table."""
     archive = read_table(spark, data_dir, "archive_files")
     sheet_lines = read_table(spark, data_dir, "sheet_lines")
     selected = A.filter_start_date(archive, cfg, start_date)
+    if only is not None:
+        selected = selected.join(only.select(F.col("as_of").alias("dir_date")), "dir_date", "left_semi")
     ingested = A.ingest_valuation_archive(selected, sheet_lines, cfg)
     return ValuationPlan(archive, sheet_lines, selected, ingested, cfg)
 
@@ -155,3 +159,22 @@ def append_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group and price series as one long series."""
     p = valuation_plan(spark, data_dir)
     return V.append_series(p.group_series, p.price_series)
+
+
+def archive_metric_series(spark: SparkSession, data_dir: str, metrics: list[str] | None = None,
+                          start_date: date | None = None, sample_sheet_name: str | None = None) -> DataFrame:
+    """Time series of the chosen sheet metrics (all by default) for the caller-defined ticker groups."""
+    cfg = DEFAULT.with_(sample_sheet_name=sample_sheet_name or DEFAULT.sample_sheet_name)
+    selected = A.filter_start_date(read_table(spark, data_dir, "archive_files"), cfg, start_date)
+    return V.metric_series(selected, read_table(spark, data_dir, "sheet_lines"),
+                           read_table(spark, data_dir, "group_members"), metrics)
+
+
+def compat_series(p: ValuationPlan) -> DataFrame:
+    return V.compat_group_series(p.section, p.lookup, p.files, p.cfg).unionByName(
+        V.compat_price_series(p.ingested, p.files, p.cfg))
+
+
+def ticker_group_series_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group and price series computed the way the original report did, defects included."""
+    return compat_series(valuation_plan(spark, data_dir))

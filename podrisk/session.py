@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def date_table(spark: SparkSession, dates: Iterable[date]) -> DataFrame:
+    """Chosen dates as a table with the column ``as_of``."""
+    return spark.createDataFrame([(d,) for d in dates], "as_of date").distinct()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
 

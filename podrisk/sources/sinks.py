@@ -7,13 +7,26 @@ rerun, a backfill or a restart after a failure converges to the same output.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from podrisk.session import broadcast_if_small
+
+from podrisk.session import broadcast_if_small, work_dir
+
+
+def store_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps its output for one data folder, apart from that of other folders."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/podrisk/{name}/{source}"
 
 
 def write_by_date(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``as_of``, replacing only the dates it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``as_of``, replacing only the dates it contains.
+
+    Rows are rebalanced by date first, so a date gets few files however many
+    tasks computed it, and a very large date is still split over tasks.
+    """
+    (df.hint("rebalance", "as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").format(fmt).save(path))
 
 
