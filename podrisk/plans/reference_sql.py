@@ -795,3 +795,128 @@ WHERE l.value IS NULL AND m.group_name IN ('Alts', 'Passive Beta')
 UNION ALL
 SELECT as_of, 'no_price_leaf', asset FROM ({REFERENCE_PRICES_SQL}) WHERE NOT found
 """
+
+# ---- changes, market risk and reconciliation --------------------------------
+
+WEEKLY_CHANGE_DRIVERS_SQL = "WITH " + CONTRIB_CTE + """,
+held AS (
+    SELECT as_of, pod, asset, bucket, underlier, COALESCE(SUM(CAST(delta AS DECIMAL(28, 4))), 0) AS delta
+    FROM contrib GROUP BY ALL
+),
+compared AS (SELECT as_of FROM dates WHERE as_of - 7 IN (SELECT as_of FROM dates)),
+keys AS (
+    SELECT as_of, pod, asset, bucket, underlier FROM held
+    UNION SELECT CAST(as_of + 7 AS DATE), pod, asset, bucket, underlier FROM held
+),
+changes AS (
+    SELECT k.*, COALESCE(c.delta, 0) AS current, COALESCE(p.delta, 0) AS prior, current - prior AS change
+    FROM keys k JOIN compared USING (as_of)
+    LEFT JOIN held c USING (as_of, pod, asset, bucket, underlier)
+    LEFT JOIN held p ON p.as_of = k.as_of - 7 AND p.pod = k.pod AND p.asset = k.asset
+        AND p.bucket = k.bucket AND p.underlier = k.underlier
+)
+SELECT as_of, pod, asset, bucket, underlier, CAST(current AS DOUBLE) AS current, CAST(prior AS DOUBLE) AS prior,
+       CAST(change AS DOUBLE) AS change, rank() OVER (PARTITION BY as_of, pod ORDER BY abs(change) DESC) AS change_rank
+FROM changes
+"""
+
+VALUE_AT_RISK_SQL = "WITH " + CONTRIB_CTE + """,
+calendar AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS day FROM dates),
+prices AS (
+    SELECT day, underlier, median(price) AS price FROM nodes JOIN calendar USING (as_of)
+    WHERE ticker = underlier AND price > 0 GROUP BY ALL
+),
+returns AS (
+    SELECT n.day, n.underlier, n.price / p.price - 1 AS ret
+    FROM prices n JOIN prices p ON p.underlier = n.underlier AND p.day = n.day - 1
+),
+members AS (
+    SELECT as_of, pod AS scope, underlier, delta FROM contrib
+    UNION ALL SELECT as_of, 'Desk', underlier, delta FROM contrib WHERE kind = 'desk'
+    UNION ALL SELECT as_of, 'Fund', underlier, delta FROM contrib
+),
+held AS (
+    SELECT as_of, scope, CASE underlier WHEN 'FTX_SOL' THEN 'SOL' ELSE underlier END AS underlier, SUM(delta) AS delta
+    FROM members GROUP BY ALL
+),
+scopes AS (
+    SELECT DISTINCT as_of, scope FROM members
+    UNION SELECT as_of, scope FROM dates CROSS JOIN (VALUES ('Desk'), ('Fund')) t(scope)
+),
+results AS (
+    SELECT c.as_of, s.scope, e.day, COALESCE(SUM(h.delta * r.ret), 0) AS result
+    FROM scopes s JOIN calendar c USING (as_of) JOIN calendar e ON e.day <= c.day AND e.day > 1
+    LEFT JOIN held h ON h.as_of = c.as_of AND h.scope = s.scope
+    LEFT JOIN returns r ON r.underlier = h.underlier AND r.day = e.day
+    GROUP BY ALL
+)
+SELECT as_of, scope, COUNT(*) AS scenarios, stddev_samp(result) AS volatility, -quantile_cont(result, 0.05) AS var_95
+FROM results GROUP BY ALL
+"""
+
+SOURCE_RECONCILIATION_SQL = "WITH " + CONTRIB_CTE + "," + VALUATION_CTE + """,
+books AS (
+    SELECT as_of, MIN(source) AS source FROM sliced WHERE as_of IN (SELECT as_of FROM dates) GROUP BY as_of
+),
+spot AS (
+    SELECT as_of, underlier AS symbol, COALESCE(SUM(CAST(delta AS DECIMAL(28, 4))), 0) AS delta
+    FROM contrib WHERE side = 'spot' AND as_of IN (SELECT as_of FROM books) GROUP BY ALL
+),
+listed AS (
+    SELECT f.as_of, l.ticker AS symbol, l.value
+    FROM books JOIN files f USING (source) JOIN lookup l ON l.file_id = f.file_id
+    WHERE EXISTS (FROM groups g WHERE g.file_id = f.file_id AND g.ticker = l.ticker
+                  AND g.group_name IN ('BTC', 'ETH', 'SOL', 'Alts'))
+)
+SELECT COALESCE(s.as_of, l.as_of) AS as_of, COALESCE(s.symbol, l.symbol) AS symbol,
+       CASE WHEN l.symbol IS NULL THEN 'export' WHEN s.symbol IS NULL THEN 'sheet' ELSE 'both' END AS found,
+       CAST(s.delta AS DOUBLE) AS export_delta, l.value AS sheet_value,
+       round(l.value - CAST(s.delta AS DOUBLE), 4) AS difference
+FROM spot s FULL JOIN listed l ON s.as_of = l.as_of AND s.symbol = l.symbol
+"""
+
+ARCHIVE_METRIC_SERIES_SQL = "WITH " + ARCHIVE_CTE + """,
+kept AS (SELECT file_id, path, dir_date FROM selected WHERE dir_date IS NOT NULL),
+cells AS (
+    SELECT file_id, row_no, ticker, unnest(cells).header AS metric, unnest(cells).value AS value,
+           generate_subscripts(cells, 1) AS pos
+    FROM sheet_lines WHERE file_id IN (SELECT file_id FROM kept)
+),
+first_rows AS (SELECT file_id, ticker, MIN(row_no) AS row_no FROM sheet_lines GROUP BY ALL),
+counted AS (
+    SELECT file_id, ticker, metric, value FROM cells JOIN first_rows USING (file_id, ticker, row_no)
+    QUALIFY row_number() OVER (PARTITION BY file_id, ticker, metric ORDER BY pos) = 1
+),
+members AS (SELECT DISTINCT group_name, ticker FROM group_members)
+SELECT k.dir_date AS as_of, k.path AS source, g.group_name, m.metric, COALESCE(
+    (SELECT SUM(c.value) FROM counted c JOIN members USING (ticker)
+     WHERE c.file_id = k.file_id AND c.metric = m.metric AND group_name = g.group_name), 0) AS value
+FROM (SELECT DISTINCT file_id, metric FROM cells WHERE metric IS NOT NULL) m JOIN kept k USING (file_id)
+CROSS JOIN (SELECT DISTINCT group_name FROM members) g
+"""
+
+TICKER_GROUP_SERIES_COMPAT_SQL = "WITH " + VALUATION_CTE + """,
+names AS (FROM (VALUES ('BTC'), ('ETH'), ('SOL'), ('Alts'), ('Passive Beta')) t(group_name)),
+members AS (
+    SELECT file_id, group_name, ticker FROM files CROSS JOIN (VALUES
+        ('BTC', 'BTC'), ('ETH', 'ETH'), ('SOL', 'SOL'),
+        ('Passive Beta', 'BTC_PB'), ('Passive Beta', 'ETH_PB'), ('Passive Beta', 'SOL_PB')) t(group_name, ticker)
+    UNION ALL
+    SELECT file_id, CASE WHEN ends_with(ticker, '_PB') THEN 'Passive Beta' ELSE 'Alts' END, ticker FROM section
+),
+sums AS (
+    SELECT file_id, group_name, CASE WHEN COUNT(*) = COUNT(value) THEN SUM(value) END AS value
+    FROM members JOIN lookup USING (file_id, ticker) GROUP BY ALL
+),
+btc AS (
+    SELECT file_id, reference_price FROM sheet WHERE ticker = 'BTC'
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY row_no) = 1
+)
+SELECT as_of, source, n.group_name, 'Mkt Val (ex DLOM) T-0 ($)' AS metric,
+       CASE WHEN s.file_id IS NULL THEN 0 ELSE s.value END AS value
+FROM files f CROSS JOIN names n LEFT JOIN sums s ON s.file_id = f.file_id AND s.group_name = n.group_name
+UNION ALL
+SELECT as_of, source, 'BTC', 'Reference Price' || chr(10) || '($) T-0',
+       CASE WHEN b.file_id IS NULL THEN 0 ELSE reference_price END
+FROM files f LEFT JOIN btc b USING (file_id)
+"""
