@@ -24,6 +24,7 @@ from podrisk.operators.labels import metric_label as _metric_label
 from podrisk.operators.pods import PodSet, pod_table
 from podrisk.session import date_table, materialize, read_table
 from podrisk.sources import risk_exports as X
+from podrisk.sources.sinks import land_by_date, store_of
 
 
 @dataclass
@@ -86,8 +87,9 @@ def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
 def ingest_risk_exports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Latest delivery of every export file, each line once, dated and normalised.
 
-    Lines of files whose path holds no valid date are left out; in strict mode
-    the job fails instead, naming some of those files.
+    The lines are landed as a table by date, which a rerun replaces date by
+    date. Lines of files whose path holds no valid date go to a quarantine
+    table; in strict mode the job fails instead, naming some of those files.
     """
     lines = read_table(spark, data_dir, "risk_lines")
     if strict:
@@ -95,7 +97,10 @@ def ingest_risk_exports(spark: SparkSession, data_dir: str, strict: bool = False
         if not undated.isEmpty():
             sample = [r.export_path for r in undated.limit(5).collect()]
             raise ValueError(f"export files without a valid date in their path, e.g. {sample}")
-    return X.ingest_risk_exports(lines).drop("line_seq")
+    X.quarantined_lines(lines).write.mode("overwrite").parquet(store_of(spark, data_dir, "undated_export_lines"))
+    files = X.dated_files(lines)
+    current = X.ingest_risk_exports(lines, files=files).drop("line_seq")
+    return land_by_date(current, files, store_of(spark, data_dir, "export_lines"))
 
 
 def date_from_path_digits(spark: SparkSession, data_dir: str) -> DataFrame:

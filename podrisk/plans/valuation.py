@@ -18,6 +18,7 @@ from podrisk.config import DEFAULT, RiskConfig
 from podrisk.operators import valuation as V
 from podrisk.session import materialize, read_table
 from podrisk.sources import archive as A
+from podrisk.sources.sinks import land_by_date, store_of
 
 
 @dataclass
@@ -99,8 +100,16 @@ def filter_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_valuation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of every selected workbook, dated, with market value and reference price."""
-    return valuation_plan(spark, data_dir).ingested
+    """Rows of every selected workbook, dated, with market value and reference price.
+
+    They are landed as a table by date, which a rerun replaces date by date.
+    Workbooks whose folders hold no valid date are listed in a quarantine table.
+    """
+    p = valuation_plan(spark, data_dir)
+    A.quarantined_workbooks(p.selected).write.mode("overwrite").parquet(
+        store_of(spark, data_dir, "undated_workbooks"))
+    dates = p.selected.select(F.col("dir_date").alias("as_of")).where(F.col("as_of").isNotNull())
+    return land_by_date(p.rows, dates, store_of(spark, data_dir, "workbook_rows"))
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

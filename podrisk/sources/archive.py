@@ -111,17 +111,16 @@ def metric_catalog(archive: DataFrame, sheet_lines: DataFrame, cfg: RiskConfig =
         ),
         MAX_BROADCAST_FILES,
     )
+    # Joined first, so that only the headers of these workbooks are shuffled.
     headers = (
-        sheet_lines.select("file_id", F.explode(F.array_distinct(F.col("cells.header"))).alias("header"))
+        sheet_lines.join(files, "file_id", "inner")
+        .select("file_id", "dir_date", F.explode(F.array_distinct(F.col("cells.header"))).alias("header"))
         .where(F.col("header").isNotNull())
         .distinct()
     )
-    return (
-        headers.join(files, "file_id", "inner")
-        .groupBy("header")
-        .agg(F.min("dir_date").alias("first_date"), F.max("dir_date").alias("last_date"),
-             F.count_distinct("file_id").alias("sheets"))
-    )
+    return headers.groupBy("header").agg(
+        F.min("dir_date").alias("first_date"), F.max("dir_date").alias("last_date"),
+        F.count(F.lit(1)).alias("sheets"))
 
 
 def clean_metric_names(sheet_lines: DataFrame) -> DataFrame:

@@ -36,6 +36,16 @@ def read_dates(spark: SparkSession, path: str, dates: DataFrame, fmt: str = "par
     return table.join(broadcast_if_small(dates.select("as_of").distinct()), "as_of", "left_semi")
 
 
+def land_by_date(df: DataFrame, dates: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` by date and give its ``dates`` read back, with the same columns.
+
+    The result is a scan of the landed table, so later filters on ``as_of`` prune partitions.
+    """
+    write_by_date(df, path)
+    landed = df.sparkSession.read.schema(df.schema).parquet(path)
+    return landed.join(broadcast_if_small(dates.select("as_of").distinct()), "as_of", "left_semi").select(*df.columns)
+
+
 SERIES_SCHEMA = "as_of date, source string, group_name string, metric string, value double"
 
 
