@@ -57,7 +57,8 @@ def domain_probabilities(docs: DataFrame, model: DataFrame, n_domains: int) -> D
     """
     # The hash is taken first: beside the explode it would run over the whole text for every word.
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"))
-    words = hashed.select("doc_id", "text_hash", F.explode("words").alias("word"))
+    # There is always a word, if an empty one. A plain explode would split again to check that.
+    words = hashed.select("doc_id", "text_hash", F.explode_outer("words").alias("word"))
     scores = [F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"s{i}") for i in range(n_domains)]
     names = [F.col(f"s{i}") for i in range(n_domains)]
     odds = [F.exp(s - F.array_max(F.array(*names))) for s in names]
