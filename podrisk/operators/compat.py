@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import hierarchy_path
-from podrisk.operators.rollup import _grid
+from podrisk.operators.pods import DESK, PRINCIPAL
+from podrisk.operators.rollup import fixed_grid, pod_grid
 from podrisk.session import materialize
 from podrisk.sources.risk_exports import HIERARCHY, MEASURES
 
@@ -57,25 +58,27 @@ def _prop_sum(c: Column) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
-def _terms(nodes: DataFrame, pods, cfg: RiskConfig) -> DataFrame:
+def _terms(nodes: DataFrame, pods: DataFrame, cfg: RiskConfig) -> DataFrame:
     """Per node the (pod, asset, bucket, how) it feeds: scalar, skip-sum or poisoning sum."""
     book = cfg.crypto_book
     path = F.col("path")
     toks = F.col("toks")
+    # Pattern-matched subtotals: '... {pod} Crypto {X} Options $' and the principal's ETF.
+    p_pod, p_und, p_str = (
+        F.regexp_extract(path, rf"(\S+) {book} (\S+) (Options|ETF) $", i) for i in (1, 2, 3))
+    # The kinds of the pod that the path begins with, and of the pod in the pattern.
+    for name, pod in (("kind", F.get(toks, 0)), ("p_kind", p_pod)):
+        kinds = pods.select(F.col("pod").alias("_pod"), F.col("kind").alias(name)).distinct()
+        nodes = nodes.join(kinds, pod == F.col("_pod"), "left").drop("_pod")
     t = [F.get(toks, i) for i in range(5)]
     n = F.size(toks)
     exact = path == F.array_join(toks, " ")
-    desk = t[0].isin(*pods.desk)
-    principal = t[0].isin(*pods.principal)
+    desk = F.col("kind") == DESK
+    principal = F.col("kind") == PRINCIPAL
     major = t[2].isin(*cfg.majors)
 
-    # Pattern-matched subtotals: '... {pod} Crypto {X} Options $' and the principal's ETF.
-    pat = F.regexp_extract(path, rf"(\S+) {book} (\S+) (Options|ETF) $", 0)
-    p_pod = F.regexp_extract(path, rf"(\S+) {book} (\S+) (Options|ETF) $", 1)
-    p_und = F.regexp_extract(path, rf"(\S+) {book} (\S+) (Options|ETF) $", 2)
-    p_str = F.regexp_extract(path, rf"(\S+) {book} (\S+) (Options|ETF) $", 3)
-    pattern_hit = (pat != "") & p_und.isin(*cfg.majors) & (
-        ((p_str == "Options") & p_pod.isin(*pods.all)) | ((p_str == "ETF") & p_pod.isin(*pods.principal)))
+    pattern_hit = p_und.isin(*cfg.majors) & (
+        ((p_str == "Options") & F.col("p_kind").isNotNull()) | ((p_str == "ETF") & (F.col("p_kind") == PRINCIPAL)))
 
     locked_rules = [
         (principal & exact & (n == 4) & (t[1] == book) & (t[2] == und) & (t[3] == "Locked"), asset, bucket)
@@ -83,7 +86,7 @@ def _terms(nodes: DataFrame, pods, cfg: RiskConfig) -> DataFrame:
     ]
 
     alt = (
-        (n == 5) & (t[0].isin(*pods.all)) & path.startswith(F.concat(t[0], F.lit(f" {book}")))
+        (n == 5) & F.col("kind").isNotNull() & path.startswith(F.concat(t[0], F.lit(f" {book}")))
         & (t[2] == t[4]) & ~t[2].isin(*cfg.alt_exclusions)
     )
     alt_bucket = (
@@ -124,7 +127,7 @@ def _present_or_zero(dates: DataFrame, values: DataFrame, keys: list[str], name:
     return joined.select(*keys, F.when(F.col("_present").isNull(), F.lit(0.0)).otherwise(F.col(name)).alias(name))
 
 
-def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def compat_snapshot(current: DataFrame, dates: DataFrame, pods: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """The compat daily snapshot as (as_of, label, value); a blank total is a null value."""
     terms = _terms(compat_nodes(current), pods, cfg)
     fed = terms.where(F.col("term").isNotNull()).select(
@@ -141,11 +144,11 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
              "gamma", "vega", "how")
 
     bucket_names = ("Core", "Options", "RelativeValue")
-    desk_rows = [(p, "desk", a, b) for p in pods.desk for a in cfg.assets for b in bucket_names]
-    princ_rows = [(k, "principal", x, b) for k in pods.principal for x in cfg.majors for b in ("Core", "ETF", "Options")]
-    princ_rows += [(k, "principal", a, b) for k in pods.principal for _u, a, b in cfg.locked]
-    princ_rows += [(k, "principal", "Alts", b) for k in pods.principal for b in bucket_names]
-    grid = _grid(dates, ("pod", "kind", "asset", "bucket"), desk_rows + princ_rows)
+    desk_rows = [(DESK, a, b) for a in cfg.assets for b in bucket_names]
+    princ_rows = [(PRINCIPAL, x, b) for x in cfg.majors for b in ("Core", "ETF", "Options")]
+    princ_rows += [(PRINCIPAL, a, b) for _u, a, b in cfg.locked]
+    princ_rows += [(PRINCIPAL, "Alts", b) for b in bucket_names]
+    grid = fixed_grid(dates, ("kind", "asset", "bucket"), desk_rows + princ_rows).join(pods, "kind")
     cells = grid.join(buckets, ["as_of", "pod", "asset", "bucket"], "left").select(
         "as_of", "pod", "kind", "asset", "bucket",
         F.when(F.col("how").isNull(), F.lit(0.0)).otherwise(F.col("value")).alias("value"),
@@ -181,7 +184,7 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
         "as_of", F.col("price_asset").alias("asset")).agg(F.first("price").alias("price"))
     has_sub = terms.where(F.col("core_asset").isNotNull()).select(
         "as_of", F.col("core_asset").alias("asset")).distinct().withColumn("sub", F.lit(True))
-    price_grid = _grid(dates, ("asset",), [(x,) for x in cfg.majors])
+    price_grid = fixed_grid(dates, ("asset",), [(x,) for x in cfg.majors])
     prices = price_grid.join(has_sub, ["as_of", "asset"], "left").join(leaf_price, ["as_of", "asset"], "left")
     rows.append(prices.select(
         "as_of", F.concat_ws(" ", "asset", F.lit("Price")).alias("label"),
@@ -191,7 +194,7 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
     d, f = cfg.desk_label, cfg.fund_label
     desk_cells = cells.where(F.col("kind") == "desk")
     p_cells = cells.where(F.col("kind") == "principal")
-    asset_dates = _grid(dates, ("asset",), [(a,) for a in cfg.assets])
+    asset_dates = fixed_grid(dates, ("asset",), [(a,) for a in cfg.assets])
 
     def per_asset(df: DataFrame) -> DataFrame:
         sums = df.groupBy("as_of", "asset").agg(_prop_sum(F.col("value")).alias("value"))
@@ -207,8 +210,8 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
         labelled(desk_opt, F.lit(d), "asset", F.lit("Options Delta")),
         labelled(desk_asset, F.lit(d), "asset", F.lit("Delta")),
     ]
-    for k in pods.principal:
-        summary.append(labelled(p_spot, F.lit(k), "asset", F.lit("Spot Delta")))
+    own_spot = pod_grid(dates, pods, ("asset",), [(PRINCIPAL, a) for a in cfg.assets]).join(p_spot, ["as_of", "asset"])
+    summary.append(labelled(own_spot, "pod", "asset", F.lit("Spot Delta")))
     fund_asset = desk_asset.join(k_asset, ["as_of", "asset"]).select(
         "as_of", "asset", (F.col("value") + F.col("k")).alias("value"))
     summary.append(labelled(fund_asset, F.lit(f), "asset", F.lit("Total Delta")))
@@ -233,7 +236,7 @@ def compat_snapshot(current: DataFrame, dates: DataFrame, pods, cfg: RiskConfig
         F.sum("value").alias("dg"))
     k_g = emitted_greeks.where(F.col("kind") == "principal").groupBy("as_of", "asset", "measure").agg(
         F.sum("value").alias("kg"))
-    g_grid = _grid(dates, ("asset", "measure"), [(a, m) for a in cfg.assets for m in ("Gamma", "Vega")])
+    g_grid = fixed_grid(dates, ("asset", "measure"), [(a, m) for a in cfg.assets for m in ("Gamma", "Vega")])
     g = (g_grid.join(desk_g, ["as_of", "asset", "measure"], "left").join(k_g, ["as_of", "asset", "measure"], "left")
          .select("as_of", "asset", "measure", F.coalesce(F.col("dg"), F.lit(0.0)).alias("dg"),
                  F.coalesce(F.col("kg"), F.lit(0.0)).alias("kg")))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import hierarchy_level, hierarchy_path
+from podrisk.operators.pods import DESK, PRINCIPAL
+from podrisk.operators.rollup import pod_grid
 from podrisk.sources.risk_exports import HIERARCHY, MEASURES
 
 NODE_KEYS = ("as_of", *HIERARCHY)
@@ -49,18 +51,10 @@ def with_path(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("path", hierarchy_path(*[F.col(c) for c in HIERARCHY]))
 
 
-def select_exact_path(nodes: DataFrame, pods, dates: DataFrame,
+def select_exact_path(nodes: DataFrame, pods: DataFrame, dates: DataFrame,
                       cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Core leaf Delta of every configured pod and major on every date; 0 when absent.
-
-    The (pod, asset) grid is a literal array exploded per date, so no cross join
-    is planned; the look-up is an equi-join on the full path.
-    """
-    pairs = F.array(*[
-        F.struct(F.lit(p).alias("pod"), F.lit(x).alias("asset"))
-        for p in pods.all for x in cfg.majors
-    ])
-    grid = dates.select("as_of", F.explode(pairs).alias("g")).select("as_of", "g.pod", "g.asset")
+    """Core leaf Delta of every configured pod and major on every date; 0 when absent."""
+    grid = pod_grid(dates, pods, ("asset",), [(kind, x) for kind in (DESK, PRINCIPAL) for x in cfg.majors])
     leaves = nodes.where(
         (F.col("book") == cfg.crypto_book) & (F.col("strategy") == "Core")
         & (F.col("ticker") == F.col("underlier")) & F.col("underlier").isin(*cfg.majors)
@@ -79,19 +73,16 @@ def select_subtotal_rows(nodes: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFra
     ).select("as_of", "pod", "underlier", "strategy", *[m for m in MEASURES if m in nodes.columns])
 
 
-def filter_pod_universe(nodes: DataFrame, pod_table: DataFrame,
-                        cfg: RiskConfig = DEFAULT, pods=None) -> DataFrame:
-    """Nodes of configured pods in the Crypto book, tagged with the pod's kind.
+def of_configured_pods(rows: DataFrame, pods: DataFrame) -> DataFrame:
+    """Lines or nodes of the configured pods. Lines are best cut here, before they are shuffled."""
+    return rows.join(pods.select("pod"), "pod", "left_semi")
 
-    With ``pods`` (the size-checked pod names) the pod test is also a literal
-    ``isin``: it is on a grouping key of the node collapse, so the optimizer
-    applies it to the lines before they are shuffled, not to the nodes after.
-    """
+
+def filter_pod_universe(nodes: DataFrame, pods: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Nodes of configured pods in the Crypto book, tagged with the pod's kind."""
     in_book = nodes.where(F.col("book") == cfg.crypto_book)
-    if pods is not None:
-        in_book = in_book.where(F.col("pod").isin(*pods.all))
     measures = [m for m in MEASURES if m in nodes.columns]
-    return in_book.join(pod_table, "pod", "inner").select(
+    return in_book.join(pods, "pod", "inner").select(
         "as_of", "pod", "book", "underlier", "strategy", "ticker", "level", "kind", *measures
     )
 
@@ -163,14 +154,14 @@ def fill_across_measures(nodes: DataFrame) -> DataFrame:
     )
 
 
-def first_pattern_match(nodes: DataFrame, pods, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def first_pattern_match(nodes: DataFrame, pods: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Per date, pod and major: the delta of only the first Core path in sorted order.
 
     The prefix test is an equality on the pod plus a prefix on the remaining
     path, so it runs on the hierarchy columns without a regex. The smallest path
     is found with ``min(struct(path, delta))`` per group.
     """
-    pathed = with_path(nodes).where(F.col("pod").isin(*pods.all))
+    pathed = with_path(of_configured_pods(nodes, pods))
     asset = None
     for x in cfg.majors:
         cond = F.col("path").startswith(F.concat(F.col("pod"), F.lit(f" {cfg.crypto_book} {x} Core")))

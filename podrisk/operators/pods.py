@@ -2,43 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from podrisk.session import broadcast_if_small
 
-# A pod list longer than this is not configuration any more.
-MAX_PODS = 10_000
-
-
-@dataclass(frozen=True)
-class PodSet:
-    """Desk pods and principal pods, in the table's order of names."""
-
-    desk: tuple[str, ...]
-    principal: tuple[str, ...]
-
-    @classmethod
-    def from_table(cls, desk_pods: DataFrame) -> "PodSet":
-        rows = desk_pods.select("pod", "kind").limit(MAX_PODS + 1).collect()
-        if len(rows) > MAX_PODS:
-            raise ValueError(f"desk_pods holds more than {MAX_PODS} pods")
-        desk = tuple(sorted(r.pod for r in rows if r.kind == "desk"))
-        principal = tuple(sorted(r.pod for r in rows if r.kind == "principal"))
-        return cls(desk, principal)
-
-    @property
-    def all(self) -> tuple[str, ...]:
-        return self.desk + self.principal
-
+DESK, PRINCIPAL = "desk", "principal"
 
-def pod_table(desk_pods: DataFrame, pods: PodSet | None = None) -> DataFrame:
-    """The pod table, marked for broadcast after a size check.
 
-    A :class:`PodSet` read from the same table already proves it holds at most
-    ``MAX_PODS`` rows, so with one the check is not run again.
-    """
-    table = desk_pods.select("pod", "kind")
-    return F.broadcast(table) if pods is not None else broadcast_if_small(table, MAX_PODS)
+def pod_table(desk_pods: DataFrame) -> DataFrame:
+    """``pod, kind``: the configured pods, marked for broadcast while they are few."""
+    pods = desk_pods.select("pod", "kind")
+    return broadcast_if_small(pods.where(pods.kind.isin(DESK, PRINCIPAL)))

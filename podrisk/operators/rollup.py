@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import exact, to_double
+from podrisk.operators.pods import PRINCIPAL
 
 ALL = "ALL"
 
@@ -50,7 +51,7 @@ def prices_of(roles: DataFrame, dates: DataFrame, cfg: RiskConfig = DEFAULT) ->
     """Reference prices per date and major from :func:`role_totals`; 0 and not found when absent."""
     leaves = roles.where(F.col("price_asset").isNotNull()).groupBy(
         "as_of", F.col("price_asset").alias("asset")).agg(F.max("price").alias("price"))
-    grid = _grid(dates, ("asset",), [(x,) for x in cfg.majors])
+    grid = fixed_grid(dates, ("asset",), [(x,) for x in cfg.majors])
     return grid.join(leaves, ["as_of", "asset"], "left").select(
         "as_of", "asset",
         F.coalesce(F.col("price"), F.lit(0.0)).alias("price"),
@@ -62,7 +63,7 @@ def _sum(c: str) -> Column:
     return F.coalesce(F.sum(F.col(c)), F.lit(0)).alias(c)
 
 
-def _grid(dates: DataFrame, fields: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+def fixed_grid(dates: DataFrame, fields: tuple[str, ...], rows: list[tuple]) -> DataFrame:
     """Every date crossed with a fixed list of rows, by exploding a literal array."""
     arr = F.array(*[
         F.struct(*[F.lit(v).cast("string").alias(f) for f, v in zip(fields, row)]) for row in rows
@@ -70,6 +71,12 @@ def _grid(dates: DataFrame, fields: tuple[str, ...], rows: list[tuple]) -> DataF
     return dates.select("as_of", F.explode(arr).alias("g")).select("as_of", *[f"g.{f}" for f in fields])
 
 
+def pod_grid(dates: DataFrame, pods: DataFrame, fields: tuple[str, ...], rows: list[tuple]) -> DataFrame:
+    """Every date and pod with the fixed rows of the pod's kind, which each row begins with."""
+    rows_of_kind = fixed_grid(dates, ("kind", *fields), rows)
+    return rows_of_kind.join(pods, "kind").select("as_of", "pod", *fields)
+
+
 def _fill(grid: DataFrame, values: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     joined = grid.join(values, keys, "left")
     return joined.select(*grid.columns, *[
@@ -152,7 +159,7 @@ def principal_delta_grid(cfg: RiskConfig = DEFAULT) -> list[tuple[str, str]]:
 
 
 def principal_delta_rollup(totals: DataFrame, dates: DataFrame, cfg: RiskConfig = DEFAULT,
-                           pods=None) -> DataFrame:
+                           pods: DataFrame | None = None) -> DataFrame:
     """All 19 principal Delta figures on every date, 0 where nothing contributes.
 
     With ``pods`` the figures are kept per principal pod (for labelling);
@@ -168,9 +175,9 @@ def principal_delta_rollup(totals: DataFrame, dates: DataFrame, cfg: RiskConfig
     )
     rows = principal_delta_grid(cfg)
     if pods is not None:
-        grid = _grid(dates, ("pod", "asset", "bucket"), [(k, *r) for k in pods.principal for r in rows])
+        grid = pod_grid(dates, pods, ("asset", "bucket"), [(PRINCIPAL, *r) for r in rows])
     else:
-        grid = _grid(dates, ("asset", "bucket"), rows)
+        grid = fixed_grid(dates, ("asset", "bucket"), rows)
     return _fill(grid, levels, ["as_of", *keys, "asset", "bucket"], ["delta"])
 
 
@@ -217,7 +224,7 @@ def spot_options_split(totals: DataFrame, dates: DataFrame, cfg: RiskConfig = DE
         F.sum(F.when(F.col("side") == "spot", F.col("delta"))).alias("spot"),
         F.sum(F.when(F.col("side") == "options", F.col("delta"))).alias("options"),
     )
-    grid = _grid(dates, ("scope", "asset"), [(s, a) for s in ("desk", "principal") for a in cfg.assets])
+    grid = fixed_grid(dates, ("scope", "asset"), [(s, a) for s in ("desk", "principal") for a in cfg.assets])
     return _fill(grid, sums, ["as_of", "scope", "asset"], ["spot", "options"])
 
 
@@ -231,7 +238,7 @@ def desk_delta_summary(totals: DataFrame, dates: DataFrame, cfg: RiskConfig = DE
         .select("as_of", F.lit("EX_ALTS").alias("asset"), "delta")
     )
     values = per_asset.unionByName(overall).unionByName(ex_alts)
-    grid = _grid(dates, ("asset",), [(a,) for a in (*cfg.assets, ALL, "EX_ALTS")])
+    grid = fixed_grid(dates, ("asset",), [(a,) for a in (*cfg.assets, ALL, "EX_ALTS")])
     return _fill(grid, values, ["as_of", "asset"], ["delta"])
 
 
@@ -244,7 +251,7 @@ def _measure_by_asset(rows: DataFrame, dates: DataFrame, measures: tuple[str, ..
     per_asset = long.groupBy("as_of", "measure", "asset").agg(_sum("value"))
     overall = long.groupBy("as_of", "measure").agg(_sum("value")).select(
         "as_of", "measure", F.lit(ALL).alias("asset"), "value")
-    grid = _grid(dates, ("measure", "asset"),
+    grid = fixed_grid(dates, ("measure", "asset"),
                  [(m.capitalize(), a) for m in measures for a in (*cfg.assets, ALL)])
     return _fill(grid, per_asset.unionByName(overall), ["as_of", "measure", "asset"], ["value"])
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import to_double
 from podrisk.operators import rollup as R
-from podrisk.operators.labels import always_labels_array, join_label
+from podrisk.operators.labels import always_labels, join_label, pod_labels
+from podrisk.operators.pods import PRINCIPAL
 
 SNAPSHOT_COLUMNS = ("as_of", "label", "value")
 
@@ -27,7 +28,7 @@ def _rows(df: DataFrame, label: Column, value: str) -> DataFrame:
     return df.select("as_of", label.alias("label"), to_double(F.col(value)).alias("value"))
 
 
-def daily_risk_snapshot(totals: DataFrame, prices: DataFrame, dates: DataFrame, pods,
+def daily_risk_snapshot(totals: DataFrame, prices: DataFrame, dates: DataFrame, pods: DataFrame,
                         cfg: RiskConfig = DEFAULT, measures=("delta", "gamma", "vega", "price")) -> DataFrame:
     """All emitted labels of every date.
 
@@ -48,7 +49,7 @@ def daily_risk_snapshot(totals: DataFrame, prices: DataFrame, dates: DataFrame,
         totals.where((F.col("kind") == "principal") & (F.col("side") == "spot"))
         .groupBy("as_of", "pod", "asset").agg(F.sum("delta").alias("spot"))
     )
-    spot_grid = R._grid(dates, ("pod", "asset"), [(k, a) for k in pods.principal for a in cfg.assets])
+    spot_grid = R.pod_grid(dates, pods, ("asset",), [(PRINCIPAL, a) for a in cfg.assets])
     principal_spot = R._fill(spot_grid, principal_spot, ["as_of", "pod", "asset"], ["spot"])
     parts.append(_rows(principal_spot, join_label(F.col("pod"), F.col("asset"), "Spot Delta"), "spot"))
 
@@ -86,10 +87,10 @@ def daily_risk_snapshot(totals: DataFrame, prices: DataFrame, dates: DataFrame,
     return out
 
 
-def densify_metrics(snapshot: DataFrame, dates: DataFrame, pods, cfg: RiskConfig = DEFAULT) -> DataFrame:
+def densify_metrics(snapshot: DataFrame, dates: DataFrame, pods: DataFrame,
+                    cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Every always-emitted label on every date, 0 when nothing contributes."""
-    grid = dates.select("as_of", F.explode(always_labels_array(pods, cfg)).alias("label"))
-    return grid.join(snapshot, ["as_of", "label"], "left").select(
+    return always_labels(dates, pods, cfg).join(snapshot, ["as_of", "label"], "left").select(
         "as_of", "label", F.coalesce(F.col("value"), F.lit(0.0)).alias("value")
     )
 
@@ -111,15 +112,11 @@ def delta_only(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("label").endswith("Delta"))
 
 
-def stack_detail_and_summary(snapshot: DataFrame, pods) -> DataFrame:
+def stack_detail_and_summary(snapshot: DataFrame, pods: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Each snapshot row tagged 'Deltas' (a pod's own figures) or 'Summary' (desk, fund, prices)."""
-    is_detail = F.lit(False)
-    for p in pods.all:
-        is_detail = is_detail | F.col("label").startswith(p + " ")
-    return snapshot.select(
-        "as_of", F.when(is_detail, F.lit("Deltas")).otherwise(F.lit("Summary")).alias("part"),
-        "label", "value",
-    )
+    own = pod_labels(pods, cfg).select("label", F.lit("Deltas").alias("part")).distinct()
+    return snapshot.join(own, "label", "left").select(
+        "as_of", F.coalesce("part", F.lit("Summary")).alias("part"), "label", "value")
 
 
 def wide_snapshot(report: DataFrame, labels: list[str]) -> DataFrame:

@@ -19,9 +19,11 @@ from podrisk.operators import rollup as R
 from podrisk.operators import valuation as V
 from podrisk.operators import weekly as W
 from podrisk.operators.exposure import reconcile_sources
+from podrisk.operators.labels import metric_label
 from podrisk.plans.risk import RiskPlan, daily_risk_snapshot_compat, risk_plan, snapshot_of
 from podrisk.plans.valuation import ValuationPlan, compat_series, valuation_plan
 from podrisk.session import date_table, materialize, read_table
+from podrisk.sources.sinks import store_of, write_by_date
 
 
 @dataclass
@@ -92,9 +94,18 @@ def integrate_firm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_firm_report(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
-    """The full daily firm metric set of every date, or of the given ones."""
+    """The full daily firm metric set of every date, or of the given ones.
+
+    The report and the input gaps behind it are also saved by date; a rerun
+    replaces only the dates that it computes. A date without gaps is saved with
+    one row whose check is null, so that earlier gaps of the date go.
+    """
     only = None if dates is None else date_table(spark, dates)
-    return firm_plan(spark, data_dir, only=only).report
+    p = firm_plan(spark, data_dir, only=only)
+    write_by_date(p.report, store_of(spark, data_dir, "daily_firm_report"))
+    checked = p.risk.dates.join(p.violations, "as_of", "left")
+    write_by_date(checked, store_of(spark, data_dir, "input_violations"))
+    return p.report
 
 
 def daily_firm_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +164,11 @@ def prior_week_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None = None,
                   strict: bool = False) -> DataFrame:
-    """Each report figure of the report dates beside the same figure a week earlier."""
+    """Each report figure of the report dates beside the same figure a week earlier.
+
+    The values of the report's cells are also saved by date. In strict mode the job
+    fails if a report date has no data a week earlier.
+    """
     chosen = read = None
     if report_dates is not None:
         chosen = date_table(spark, report_dates)
@@ -167,15 +182,21 @@ def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None
         if not missing.isEmpty():
             raise ValueError(f"report dates without data {p.cfg.lag_days} days earlier: "
                              f"{[r.as_of for r in missing.limit(10).collect()]}")
-    return W.weekly_report(wow, read_table(spark, data_dir, "report_cells"), chosen)
+    layout = read_table(spark, data_dir, "report_cells")
+    cells = W.report_cell_feed(wow, layout)
+    if chosen is not None:
+        cells = cells.join(chosen, "as_of", "left_semi")
+    write_by_date(cells, store_of(spark, data_dir, "weekly_report_cells"))
+    return W.weekly_report(wow, layout, chosen)
 
 
-def report_labels(pods, cfg: RiskConfig = DEFAULT) -> list[str]:
-    """Every label of the daily firm report: the snapshot catalogue and the firm figures."""
-    from podrisk.operators.labels import label_catalogue
+def report_labels(pods: DataFrame, cfg: RiskConfig = DEFAULT) -> list[str]:
+    """Every label of the daily firm report, sorted: the snapshot's and the two firm figures.
 
-    firm_labels = ["Passive Beta Delta", "Liquid Ventures Delta"]
-    return [lbl for lbl, _always in label_catalogue(pods, cfg)] + firm_labels
+    They become columns, so there can only be as many as a table may have.
+    """
+    labels = metric_label(pods, cfg).select("label").distinct().collect()
+    return sorted(r.label for r in labels) + ["Passive Beta Delta", "Liquid Ventures Delta"]
 
 
 def wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

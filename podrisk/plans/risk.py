@@ -21,10 +21,10 @@ from podrisk.operators import snapshot as S
 from podrisk.operators import contributions as C
 from podrisk.operators import exposure as E
 from podrisk.operators.labels import metric_label as _metric_label
-from podrisk.operators.pods import PodSet, pod_table
+from podrisk.operators.pods import pod_table
 from podrisk.session import date_table, materialize, read_table
 from podrisk.sources import risk_exports as X
-from podrisk.sources.sinks import land_by_date, store_of
+from podrisk.sources.sinks import land_by_date, store_of, write_by_date
 
 
 @dataclass
@@ -35,13 +35,14 @@ class RiskPlan:
     current: DataFrame
     nodes: DataFrame
     dates: DataFrame
-    pods: PodSet
-    pod_table: DataFrame
+    pods: DataFrame
     cfg: RiskConfig
 
     @property
     def universe(self) -> DataFrame:
-        return N.filter_pod_universe(self.nodes, self.pod_table, self.cfg, self.pods)
+        """Nodes of the configured pods; lines of other pods are dropped before the shuffle."""
+        nodes = N.first_measures_by_key(N.of_configured_pods(self.current, self.pods))
+        return N.filter_pod_universe(nodes, self.pods, self.cfg)
 
     @property
     def contributions(self) -> DataFrame:
@@ -71,8 +72,7 @@ def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEF
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
     dates = files.select("as_of").distinct()
-    pods = PodSet.from_table(desk_pods)
-    return RiskPlan(lines, current, nodes, dates, pods, pod_table(desk_pods, pods), cfg)
+    return RiskPlan(lines, current, nodes, dates, pod_table(desk_pods), cfg)
 
 
 def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
@@ -260,8 +260,7 @@ def fund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot label the configured pods can produce."""
-    pods = PodSet.from_table(read_table(spark, data_dir, "desk_pods"))
-    return _metric_label(spark, pods, DEFAULT)
+    return _metric_label(pod_table(read_table(spark, data_dir, "desk_pods")))
 
 
 # ---- snapshot ---------------------------------------------------------------
@@ -272,9 +271,14 @@ def snapshot_of(p: RiskPlan, measures=X.MEASURES) -> DataFrame:
 
 
 def daily_risk_snapshot(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
-    """The full daily risk metric set of every date, or of the given ones."""
+    """The full daily risk metric set of every date, or of the given ones.
+
+    It is also saved by date; a rerun replaces only the dates that it computes.
+    """
     only = None if dates is None else date_table(spark, dates)
-    return snapshot_of(risk_plan(spark, data_dir, only=only))
+    snapshot = materialize(snapshot_of(risk_plan(spark, data_dir, only=only)))
+    write_by_date(snapshot, store_of(spark, data_dir, "daily_risk_snapshot"))
+    return snapshot
 
 
 def densify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +312,7 @@ def daily_risk_snapshot_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "risk_lines")
     files = X.dated_files(lines)
     current = X.ingest_risk_exports(lines, trim=False, dedupe=False, files=files)
-    pods = PodSet.from_table(read_table(spark, data_dir, "desk_pods"))
+    pods = pod_table(read_table(spark, data_dir, "desk_pods"))
     return compat_snapshot(current, files.select("as_of").distinct(), pods, DEFAULT)
 
 
