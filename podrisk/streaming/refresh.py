@@ -17,7 +17,6 @@ shared work folder.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import ddmmyyyy_date, first_eight_digits
 from podrisk.plans.risk import risk_plan_from, snapshot_of
-from podrisk.session import broadcast_if_small, read_table, work_dir
+from podrisk.session import broadcast_if_small, read_table, write_and_read
 from podrisk.sources import sinks
 
 
@@ -54,25 +53,45 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     sinks.write_by_date(snapshot, f"{root}/snapshots")
 
 
-def stream_root(spark: SparkSession, lines_path: str) -> str:
-    """State folder of the refresh of one source; stable, so a restart resumes it."""
-    key = hashlib.sha1(os.path.abspath(lines_path).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/podrisk/stream_refresh/{key}"
+FILES_SCHEMA = "state int, file_path string, modified timestamp, pods long"
+
+
+def state_folder(spark: SparkSession, lines_path: str, desk_pods: DataFrame, root: str) -> str:
+    """The folder under ``root`` with the state to go on with.
+
+    A stream never reads a file twice. So when a file that was read has been
+    replaced or removed since, or the pods have changed, the refresh begins anew in
+    the next folder. Files that were only added go on in the same one.
+    """
+    meta = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified")]
+    now = spark.read.parquet(lines_path).select(*meta).distinct()
+    pods = desk_pods.select(F.bit_xor(F.xxhash64("pod", "kind"))).first()[0] or 0
+    now = write_and_read(now.withColumn("pods", F.lit(pods).cast("long")), "stream-files")
+    record = f"{root}/files"
+    # An empty write makes the folder, so that reading works before the first run.
+    spark.createDataFrame([], FILES_SCHEMA).write.mode("append").parquet(record)
+    seen = spark.read.schema(FILES_SCHEMA).parquet(record)
+    state = seen.agg(F.max("state")).first()[0] or 0
+    seen = seen.where(F.col("state") == state).drop("state")
+    if not seen.join(now, ["file_path", "modified", "pods"], "left_anti").isEmpty():
+        state += 1
+    now.select(F.lit(state).alias("state"), "file_path", "modified", "pods").write.mode("append").parquet(record)
+    return f"{root}/{state}"
 
 
 def snapshot_stream_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
                             files_per_trigger: int | None = None, cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Process every delivery available now, keep the date snapshots current, return them."""
     lines_path = os.path.join(data_dir, "risk_lines.parquet")
-    root = root or stream_root(spark, lines_path)
     desk_pods = read_table(spark, data_dir, "desk_pods")
+    root = state_folder(spark, lines_path, desk_pods, root or sinks.store_of(spark, data_dir, "stream_refresh"))
     schema = spark.read.parquet(lines_path).schema
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # A single-file source is given as a one-file glob: the file source takes a
-    # plain path as the base of its listing, which must be a folder.
-    source = lines_path if os.path.isdir(lines_path) else lines_path[:-1] + "[" + lines_path[-1] + "]"
+    # The source may be one file, but a plain path is taken as a folder. A pattern that
+    # only this path fits works for both.
+    source = lines_path[:-1] + "[" + lines_path[-1] + "]"
     stream = reader.parquet(source)
     query = (
         stream.writeStream

@@ -121,9 +121,28 @@ def test_stream_refresh_equals_batch_snapshot(spark, sf0001, odd_dir, tmp_path,
     lines = spark.read.parquet(f"{src}/risk_lines.parquet")
     undated = risk.date_from_path_digits(spark, src).where(~F.col("valid")).select("export_path")
     bad = lines.join(undated, "export_path", "left_semi").count()
-    quarantined = spark.read.parquet(f"{root}/quarantine").count() if os.path.exists(f"{root}/quarantine") else 0
+    quarantine = f"{root}/0/quarantine"
+    quarantined = spark.read.parquet(quarantine).count() if os.path.exists(quarantine) else 0
     assert quarantined == bad
 
     # A restart over the same state finds nothing new and keeps the same result.
     again = refresh.snapshot_stream_refresh(spark, folder, root=root, files_per_trigger=1)
     assert_same(rows_of_spark(again), rows_of_spark(want))
+
+
+def test_stream_refresh_reads_a_replaced_file_and_changed_pods(spark, sf0001, tmp_path):
+    folder, root = str(tmp_path / "source"), str(tmp_path / "state")
+    lines = spark.read.parquet(f"{sf0001}/risk_lines.parquet")
+    pods = spark.read.parquet(f"{sf0001}/desk_pods.parquet")
+    some = [r.export_path for r in lines.select("export_path").distinct().orderBy("export_path").limit(6).collect()]
+    for kept_lines, kept_pods in [
+        (lines.where(F.col("export_path").isin(some[:3])), pods),
+        (lines.where(F.col("export_path").isin(some[2:])), pods),
+        (lines.where(F.col("export_path").isin(some[2:])), pods.where(F.col("pod") != pods.first().pod)),
+    ]:
+        os.makedirs(folder, exist_ok=True)
+        kept_lines.toPandas().to_parquet(f"{folder}/risk_lines.parquet", coerce_timestamps="us")
+        kept_pods.toPandas().to_parquet(f"{folder}/desk_pods.parquet")
+        spark.catalog.clearCache()
+        got = refresh.snapshot_stream_refresh(spark, folder, root=root)
+        assert_same(rows_of_spark(got), rows_of_spark(risk.daily_risk_snapshot(spark, folder)))
