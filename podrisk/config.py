@@ -7,7 +7,7 @@ lag is a configuration change rather than a code change.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -51,7 +51,6 @@ class RiskConfig:
     strict: bool = False
     # Rows per block when filling down a file; bounds the rows of one task.
     fill_block_rows: int = 65536
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "RiskConfig":
         return replace(self, **changes)
