@@ -78,9 +78,10 @@ def validate_inputs(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return FM.enforce(firm_plan(spark, data_dir).violations, strict)
 
 
-def passive_beta_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passive beta exposure per date."""
-    return firm_plan(spark, data_dir).passive
+def passive_beta_delta(spark: SparkSession, data_dir: str,
+                       mining_units: int = DEFAULT.mining_units) -> DataFrame:
+    """Passive beta exposure per date, with so many units of BTC added for mining."""
+    return firm_plan(spark, data_dir, DEFAULT.with_(mining_units=mining_units)).passive
 
 
 def liquid_ventures_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,9 +79,11 @@ def valuation_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT
     return ValuationPlan(archive, sheet_lines, selected, ingested, cfg)
 
 
-def discover_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valuation workbooks of the archive listing."""
-    return A.discover_sheet_files(read_table(spark, data_dir, "archive_files"))
+def discover_sheet_files(spark: SparkSession, data_dir: str,
+                         sample_name: str = DEFAULT.sample_sheet_name) -> DataFrame:
+    """Valuation workbooks of the archive listing, named like the sample up to its date."""
+    cfg = DEFAULT.with_(sample_sheet_name=sample_name)
+    return A.discover_sheet_files(read_table(spark, data_dir, "archive_files"), cfg)
 
 
 def date_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +96,9 @@ def date_from_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.date_from_directory(read_table(spark, data_dir, "archive_files"))
 
 
-def filter_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_start_date(spark: SparkSession, data_dir: str, start_date: date = DEFAULT.start_date) -> DataFrame:
     """Discovered workbooks dated on or after the start date."""
-    return A.filter_start_date(read_table(spark, data_dir, "archive_files"))
+    return A.filter_start_date(read_table(spark, data_dir, "archive_files"), start_date=start_date)
 
 
 def ingest_valuation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
