@@ -7,6 +7,10 @@ shingle stops once its next arrival comes later than every slot's winner.
 
 Slots are joined into bands. Texts that share a band are candidates, and the exact
 Jaccard of their distinct shingles confirms a link. Linked texts form classes.
+
+A line that one copy repeats many times changes the counts but hardly the distinct
+shingles. So texts that repeat shingles also get the bands that they would have if each
+shingle occurred once.
 """
 
 from __future__ import annotations
@@ -87,25 +91,47 @@ def signatures(keys: np.ndarray, counts: np.ndarray, n_texts: int, slots: int) -
     return winner.reshape(n_texts, slots)
 
 
+def band_keys(
+    keys: np.ndarray, counts: np.ndarray, n_texts: int, bands: int, band_slots: int
+) -> np.ndarray:
+    """The key of every band, by text."""
+    signature = signatures(keys, counts, n_texts, bands * band_slots)
+    key = np.tile(np.arange(bands, dtype=np.uint64), (n_texts, 1))
+    for i in range(band_slots):
+        key = mix(key * np.uint64(31) + signature[:, i::band_slots])
+    return key
+
+
 def band_udf(bands: int, band_slots: int):
-    """Number of distinct shingles and the band keys of each text (none without words)."""
+    """Number of distinct shingles and the distinct band keys of each text (none without words).
+
+    The keys are those of the counted shingles and those of the distinct ones. Both are
+    the same for a text that repeats no shingle.
+    """
 
     @F.arrow_udf("struct<size: int, bands: array<long>>")
     def keys_of(texts: pa.Array) -> pa.Array:
-        sizes, keys = [np.zeros(0, np.int64)], [np.zeros((0, bands), np.uint64)]
+        sizes, held, keys = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
         for _, part in text_slices(texts):
             found, counts = shingles(part)
-            signature = signatures(found, counts, len(part), bands * band_slots)
-            key = np.tile(np.arange(bands, dtype=np.uint64), (len(part), 1))
-            for i in range(band_slots):
-                key = mix(key * np.uint64(31) + signature[:, i::band_slots])
             owner = (found >> HASH_BITS).astype(np.int64)
-            sizes.append(np.bincount(owner, minlength=len(part)))
-            keys.append(key)
+            size = np.bincount(owner, minlength=len(part))
+            counted = band_keys(found, counts, len(part), bands, band_slots)
+            repeats = np.bincount(owner[counts > 1], minlength=len(part)) > 0
+            again = repeats[owner]
+            place = (np.cumsum(repeats) - 1)[owner[again]].astype(np.uint64)
+            once = place << HASH_BITS | found[again] & np.uint64((1 << 52) - 1)
+            distinct = counted.copy()
+            distinct[repeats] = band_keys(
+                once, np.ones(len(once), np.int64), int(repeats.sum()), bands, band_slots
+            )
+            new = np.hstack([np.ones_like(counted, bool), distinct != counted]) & (size > 0)[:, None]
+            sizes.append(size)
+            held.append(new.sum(axis=1))
+            keys.append(np.hstack([counted, distinct])[new])
+        ends = np.cumsum(np.concatenate(held)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))
         size = np.concatenate(sizes)
-        held = np.append(0, np.cumsum(np.where(size > 0, bands, 0))).astype(np.int32)
-        flat = np.concatenate(keys)[size > 0].ravel().view(np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(held), pa.array(flat))
         return pa.StructArray.from_arrays(
             [pa.array(size.astype(np.int32)), lists], names=["size", "bands"]
         )
@@ -232,7 +258,9 @@ def near_duplicate_classes(
 
     Equal texts are linked (null texts and texts without words only to equal ones),
     as are texts whose distinct five-word shingles have a Jaccard of ``similarity``
-    or more. Returns ``doc_id, class_id``, a row for each row of ``docs``. Rows that
+    or more. Two such texts are compared if they share a band, which a pair right at 0.8
+    misses with a chance of 1 in 10,000 by default, and closer ones less often.
+    Returns ``doc_id, class_id``, a row for each row of ``docs``. Rows that
     share a ``doc_id`` count as one document; a row without one gets the class of
     its equal texts, or null if none of them has an id. Only ``doc_id`` (a long) and
     ``text`` are read. No documents give no rows.

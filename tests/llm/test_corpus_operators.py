@@ -85,6 +85,14 @@ def test_near_duplicates_are_linked_and_others_are_not(spark):
     assert near_dedup.near_duplicate_classes(table(spark, [])).count() == 0
 
 
+def test_copies_that_repeat_a_line_are_linked(spark):
+    texts = [" ".join(prose(f"text {i}")) for i in range(12)]
+    line = "\n" + " ".join(f"line{i}" for i in range(7))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t + line * 100) for i, t in enumerate(texts)]
+    out = near_dedup.near_duplicate_classes(table(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in out} == {i: i % 100 for i, _ in rows}
+
+
 def test_signatures_estimate_probability_jaccard():
     keys = np.arange(1, 201, dtype=np.uint64) * np.uint64(0x9E3779B97F)
     left, right = keys[:150], keys[50:] | np.uint64(1) << near_dedup.HASH_BITS
