@@ -27,7 +27,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that the languages meet their target shares; none is lost."""
+    """Repeat documents so that the languages come closest to their target shares; none is lost."""
     labelled = queries.reviewed_languages(spark, sf_dir)
     return mixing.mix_documents(docs, labelled, queries.LANGUAGE_TARGETS)
 

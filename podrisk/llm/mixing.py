@@ -12,6 +12,9 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ VOCABULARY = 2_000
 SMOOTHING = 1.0
 MAX_STEPS = 40
 TOLERANCE = 1e-4
+# Rates further below the highest count as so far below when copies are limited.
+RATE_RANGE = 1000.0
+
+log = logging.getLogger(__name__)
 
 
 def words_of(text: str) -> Column:
@@ -159,20 +166,60 @@ def document_rates(
     )
 
 
+def limited_scale(
+    rates: DataFrame, targets: dict[str, float], high: float, most_copies: float
+) -> tuple[float, dict[str, float]]:
+    """The scale at which rates kept from 1 to ``most_copies`` come closest to ``targets``.
+
+    Also gives the shares that the domains then reach. Rates are summed up in steps of
+    one percent, so few rows are collected.
+    """
+    domains = sorted(targets)
+    percent = F.round(100 * F.log(F.greatest(F.col("rate") / high, F.lit(1 / RATE_RANGE)))).cast("int")
+    sums = [F.sum(F.col("n_words") * F.col("domains")[d]) for d in domains]
+    groups = [
+        (math.exp(step / 100), words)
+        for step, *words in rates.groupBy(percent.alias("step")).agg(*sums).collect()
+    ]
+    present = [sum(words[i] for _, words in groups) > 0 for i in range(len(domains))]
+    reachable = sum(targets[d] for d, p in zip(domains, present, strict=True) if p) or 1.0
+    wanted = [targets[d] / reachable if p else 0.0 for d, p in zip(domains, present, strict=True)]
+
+    def shares(scale: float) -> list[float]:
+        totals = [0.0] * len(domains)
+        for rate, words in groups:
+            copies = min(max(rate * scale, 1.0), most_copies)
+            totals = [t + copies * w for t, w in zip(totals, words, strict=True)]
+        return [t / (sum(totals) or 1.0) for t in totals]
+
+    def missed(scale: float) -> float:
+        return sum((a - b) ** 2 for a, b in zip(shares(scale), wanted, strict=True))
+
+    tried = [math.exp(i / 50) for i in range(math.ceil(50 * math.log(RATE_RANGE * most_copies)) + 1)]
+    best = min(tried, key=missed)
+    return best / high, dict(zip(domains, shares(best), strict=True))
+
+
 def mix_documents(
     docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most_copies: float = 4.0
 ) -> DataFrame:
     """``docs`` with rows repeated so that the domains meet ``targets``; all columns stay.
 
-    Rates are scaled up until the lowest is 1, so no document is lost, unless another
-    would then appear more than ``most_copies`` times on average. The fraction of a rate
-    decides by a hash of the id whether the document appears once more.
+    Every document appears at least once. Rates are scaled up until the lowest is 1. If
+    another document would then appear more than ``most_copies`` times on average, the
+    copies are limited to that, the domains come as close to the targets as they can,
+    and the shares reached are logged as a warning. The fraction of a rate decides by a
+    hash of the id whether the document appears once more.
     """
     rates = write_and_read(document_rates(docs, labelled, targets), "mix-rates")
     low, high = rates.agg(F.min("rate"), F.max("rate")).first()
-    scale = min(1 / low if low else most_copies, most_copies / high) if high else 1.0
+    scale = 1 / low if low else 1.0
+    if high and (not low or high > most_copies * low):
+        scale, reached = limited_scale(rates, targets, high, most_copies)
+        log.warning("With at most %g copies the shares of all words are %s, not %s", most_copies, reached, targets)
     chance = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(F.col("rate") * scale + chance + 1e-9).cast("int")
+    wanted = F.greatest(F.lit(1.0), F.least(F.lit(float(most_copies)), F.col("rate") * scale))
+    copies = F.floor(wanted + chance + 1e-9).cast("int")
     counted = rates.select(
         F.col("doc_id").alias("rate_id"), F.col("text_hash").alias("rate_hash"), copies.alias("copies")
     )

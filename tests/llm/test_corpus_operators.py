@@ -198,3 +198,13 @@ def test_mixing_meets_its_targets(spark):
     assert total["en"] == pytest.approx(total["de"], rel=0.01)
     mixed = mixing.mix_documents(table(spark, rows), labels, {"en": 1, "de": 1})
     assert mixed.select("doc_id").distinct().count() == 80 and mixed.count() == pytest.approx(120, abs=2)
+
+
+def test_mixing_keeps_every_document_beside_a_rare_language(spark, caplog):
+    words = {"en": "the cat sat", "es": "el gato duerme"}
+    rows = [(i, " ".join([words["en" if i % 50 else "es"]] * 5)) for i in range(200)]
+    labels = spark.createDataFrame([(i, "en" if i % 50 else "es") for i in range(200)], "doc_id long, domain string")
+    mixed = mixing.mix_documents(table(spark, rows), labels, {"en": 1, "es": 1})
+    copies = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert copies == {i: 1 if i % 50 else 4 for i in range(200)}
+    assert "'es': 0.07" in caplog.text
