@@ -3,7 +3,8 @@
 The first three kinds are found by their form. Longer runs of base64 or hex are only
 reported when their content proves what they are: a key in nested length-prefixed
 encoding whose lengths add up, a private key file, or a signed token whose header
-names an algorithm.
+names an algorithm. Keys may be wrapped over lines, and their line breaks may be written
+as escapes, as in JSON.
 """
 
 from __future__ import annotations
@@ -30,14 +31,22 @@ SHORTEST_VALUE = 6
 
 SIGNED_TOKEN = re.compile(r"[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 KEY_FILE = re.compile(
-    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----"
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nr])+)-----END \1-----"
 )
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+BREAKS = re.compile(r"\s|\\+[nr]")
+# The first line of a key in base64: a sequence or the mark of an OpenSSH key.
+KEY_START = re.compile(
+    r"(?:(?<![A-Za-z0-9+/_=-])|(?<=\\[nr]))(?=M[A-P][A-Za-z0-9+/_-]{14}|b3BlbnNzaC1rZXkt)"
+)
+# One line of base64, its padding, and the breaks before the next line.
+LINE = re.compile(r"([A-Za-z0-9+/_-]+)(={0,2})((?:[\x20\t]*(?:[\r\n]|\\+[nr]))+[\x20\t]*)?")
 
 # Finds in linear time the few texts that any pattern above can match.
 POSSIBLE = (
-    r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
-    r"|[A-Za-z0-9+/_-]{40}|-----BEGIN|[A-Za-z0-9_-]{10}\.[A-Za-z0-9_-]+\."
+    r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{16}|[0-9A-Fa-f]{24}"
+    r"|[A-Za-z0-9+/_-]{40}|M[A-P][A-Za-z0-9+/_-]{14}|b3BlbnNzaC1rZXkt|-----BEGIN|[A-Za-z0-9_-]{10}\.[A-Za-z0-9_-]+\."
 )
 
 OPENSSH_KEY = b"openssh-key-v1\0"
@@ -88,6 +97,41 @@ def is_encoded_key(data: bytes) -> bool:
     )
 
 
+def key_bytes(data: bytes) -> int | None:
+    """How long the key that ``data`` begins with says it is: 0 if it is none, None if more has to be read."""
+    if data[0] == SEQUENCE:
+        n = data[1] & 0x7F if data[1] >= 0x80 else 0
+        if n > 4:
+            return 0
+        return 2 + n + (int.from_bytes(data[2 : 2 + n], "big") if n else data[1])
+    # Three strings, the number of public keys, these, and the private part.
+    at, strings = len(OPENSSH_KEY), 3
+    for part in range(2):
+        for _ in range(strings):
+            if at + 4 > len(data):
+                return None
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        if part == 0:
+            strings = int.from_bytes(data[at : at + 4], "big") + 1
+            at += 4
+    return at
+
+
+def wrapped_key_end(text: str, start: int) -> int | None:
+    """The end of the base64 key that begins at ``start`` and may go on over several lines."""
+    joined, size, at = "", None, start
+    while line := LINE.match(text, at):
+        joined += line[1]
+        if size is None:
+            size = key_bytes(decode_base64(joined[: len(joined) // 4 * 4]))
+        if size is not None and len(joined) * 3 // 4 >= size:
+            return line.end(2) if is_encoded_key(decode_base64(joined)) else None
+        if line[2] or not line[3]:
+            return None
+        at = line.end()
+    return None
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first of three dotted parts is a JSON header that names an algorithm."""
     try:
@@ -108,13 +152,26 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if len(m[0]) % 2 == 0 and is_encoded_key(bytes.fromhex(m[0])):
             found.append(("encoded_key", *m.span()))
     for m in KEY_FILE.finditer(text):
-        if is_encoded_key(decode_base64("".join(m[2].split()))):
+        if is_encoded_key(decode_base64(BREAKS.sub("", m[2]))):
             found.append(("encoded_key", *m.span()))
-    files = [(start, end) for kind, start, end in found if kind == "encoded_key"]
+    keys = [(start, end) for kind, start, end in found if kind == "encoded_key"]
+
+    def add_key(start: int, end: int) -> None:
+        if not any(a <= start and end <= b for a, b in keys):
+            keys.append((start, end))
+            found.append(("encoded_key", start, end))
+
+    for m in ANY_HEX.finditer(text):
+        if len(m[0]) % 2 == 0 and is_encoded_key(bytes.fromhex(m[0])):
+            add_key(*m.span())
+    done = 0
+    for m in KEY_START.finditer(text):
+        if m.start() >= done and (end := wrapped_key_end(text, m.start())):
+            add_key(m.start(), end)
+            done = end
     for m in ENCODED.finditer(text):
-        inside = any(start <= m.start() and m.end() <= end for start, end in files)
-        if not inside and is_encoded_key(decode_base64(m[0])):
-            found.append(("encoded_key", *m.span()))
+        if is_encoded_key(decode_base64(m[0])):
+            add_key(*m.span())
     found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

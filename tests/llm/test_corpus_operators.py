@@ -168,6 +168,28 @@ def test_secrets_by_form_and_by_structure():
     assert kinds(f"{header}.e30.c2ln") == ["signed_token"] and kinds("aaaaaaaaaaaa.bbb.ccc") == []
 
 
+def test_keys_are_found_however_they_are_wrapped():
+    """All keys here are made up."""
+    import base64
+
+    key = bytes([0x30, 0x81, 165, 2, 1, 0, 4, 0x81, 159]) + bytes(range(159))
+    part = lambda data: len(data).to_bytes(4, "big") + data
+    ssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(bytes(51)) + part(bytes(range(140)))
+    found = lambda text: [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "encoded_key"]
+    for data in (key, ssh):
+        code = base64.b64encode(data).decode()
+        for line_break in ("\n", "\r\n  ", "\\n", "\\r\\n", "\\\\n"):
+            for width in (16, 64, 76):
+                wrapped = line_break.join(code[i : i + width] for i in range(0, len(code), width))
+                assert found(f"the key{line_break}{wrapped}{line_break}and more") == [wrapped]
+            file = line_break.join(["-----BEGIN PRIVATE KEY-----", wrapped, "-----END PRIVATE KEY-----"])
+            assert found(f'{{"key": "{file}{line_break}"}}') == [file]
+    assert found(f"x {key.hex().upper()} y") == [key.hex().upper()]
+    assert "hex" not in [kind for kind, _, _ in secret_scan.find_secrets(key.hex().upper())]
+    assert found("MAXIMUMMAXIMUMMAXIMUM\n" * 9) == []
+    assert secret_scan.possible(secret_scan.pa.array([key.hex().upper(), "plain"])) == [0]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = table(spark, [(10, "password=hunter22 and more")] + ODD)
     out = secret_scan.redact_secrets(docs)
