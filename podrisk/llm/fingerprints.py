@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two texts have in common.
 
-A text's paragraphs are hashed into the cells of an invertible Bloom lookup sketch.
+A text's lines are cut into paragraphs where their content says so, so a change leaves the
+paragraphs before and behind it equal. The paragraphs are hashed into the cells of an invertible Bloom lookup sketch.
 Subtracting the sketches of two texts leaves only the paragraphs in which they
 differ. Cells that hold a single paragraph give its digest back; taking it out of its
 other cells frees further ones. If cells remain that hold several, the paragraphs
@@ -16,8 +17,19 @@ from pyspark.sql import functions as F
 
 from podrisk.session import write_and_read
 
-# A paragraph is a line; longer lines are cut after so many characters.
+# A paragraph ends with its line, a sentence or a long word. Without these it ends between
+# words, after so many characters at most.
 PARAGRAPH_CHARS = 160
+LONG_WORD = 10
+STOPS = ".!?。！？"
+PARAGRAPH = "|".join(
+    [
+        rf"[^\n{STOPS}]{{0,{PARAGRAPH_CHARS}}}?(?:[^\s{STOPS}]{{{LONG_WORD},40}}[{STOPS}]*|[{STOPS}]+)[ \t]*",
+        rf"[^\n{STOPS}]{{1,{PARAGRAPH_CHARS}}}(?=\n|$)",
+        rf"[^\n{STOPS}]{{0,{PARAGRAPH_CHARS - 1}}}[ \t]",
+        rf"[^\n{STOPS}]{{1,{PARAGRAPH_CHARS}}}",
+    ]
+)
 # Three tables of eight cells; each paragraph has a cell in every table.
 TABLE_CELLS = 8
 N_CELLS = 3 * TABLE_CELLS
@@ -30,13 +42,15 @@ EMPTY_CELL = "named_struct('n', 0, 'k', 0L, 'v', 0L)"
 
 def paragraph_digests(text: str) -> Column:
     """The distinct digests of the paragraphs of a text column; none for null."""
-    paragraphs = f"regexp_extract_all(coalesce({text}, ''), '[^\\\\n]{{1,{PARAGRAPH_CHARS}}}', 0)"
+    paragraphs = f"regexp_extract_all(coalesce({text}, ''), r'{PARAGRAPH}', 0)"
     return F.expr(f"array_distinct(transform({paragraphs}, p -> xxhash64(p)))")
 
 
 def has_cell(key: str) -> str:
     """Whether cell ``i`` is the one that a digest has in the cell's table."""
-    return f"pmod(xxhash64({key}, i div {TABLE_CELLS}), {TABLE_CELLS}) = i % {TABLE_CELLS}"
+    # Each table takes three of the digest's highest bits; splitting takes the lowest.
+    bits = f"shiftrightunsigned({key}, CAST(55 + 3 * (i div {TABLE_CELLS}) AS INT))"
+    return f"({bits} & {TABLE_CELLS - 1}) = i % {TABLE_CELLS}"
 
 
 def sketch(digests: str) -> str:

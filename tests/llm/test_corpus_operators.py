@@ -155,6 +155,16 @@ def test_fingerprints_count_differing_paragraphs(spark):
     assert found["a"].other_likeness == 0
 
 
+def test_fingerprints_keep_what_lies_around_a_change(spark):
+    sentences = " ".join(" ".join(prose(i, 9)) + "." for i in range(12))
+    texts = [sentences, "short one. And another.", "again " * 300, "somewhat extraordinary words here"]
+    docs = spark.createDataFrame([(t, "new " + t) for t in texts], "text string, other string")
+    out = fingerprints.compare_versions(docs.selectExpr("*", "text AS own"), "text", ["other"]).collect()
+    found = {r.own: r.other_likeness for r in out}
+    assert found[sentences] == pytest.approx(11 / 13)
+    assert all(found[t] > 0.3 for t in texts[1:])
+
+
 def test_secrets_by_form_and_by_structure():
     """All credentials here are made up."""
     import base64
