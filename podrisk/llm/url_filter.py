@@ -20,8 +20,8 @@ HASHES = 3
 BITS_PER_KEY = 12
 
 
-def bit_places(key: Column, level: int, n_bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(n_bits)) for i in range(HASHES)]
+def bit_places(key: Column, level: int, n_bits: int, hashes: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(n_bits)) for i in range(hashes)]
 
 
 class Cascade:
@@ -30,21 +30,26 @@ class Cascade:
     def __init__(self, keys: DataFrame):
         """``keys`` has ``key`` and ``listed``: every key that will be asked for, once.
 
-        A filter's size follows from its number of keys alone. The lists are given by
-        the user, and each later filter is smaller, so what is sent to the tasks stays
-        in proportion to the lists.
+        The first filter lets about as many other keys pass as there are listed ones. It
+        takes a hash more each time that the others double, so what is sent to the tasks
+        grows with the lists, and only with the logarithm of the other keys.
         """
         self.filters: list[bytes] = []
+        self.hashes: list[int] = []
         inside, outside = keys.where("listed").select("key"), keys.where("NOT listed").select("key")
+        others = outside.count()
         while n := inside.count():
+            # Half of a filter's bits are set at most, so each hash halves what passes.
+            self.hashes.append(HASHES if self.filters else max(HASHES, math.ceil(math.log2(max(1, others / n)))))
             self.filters.append(self.build(inside, len(self.filters), n))
             passed = outside.where(self.holds(F.col("key"), len(self.filters) - 1))
             inside, outside = write_and_read(passed, "filter-keys"), inside
 
     def build(self, keys: DataFrame, level: int, n: int) -> bytes:
         """The bits of a filter that holds ``n`` keys."""
-        n_words = math.ceil(n * BITS_PER_KEY / 64)
-        places = F.array(*bit_places(F.col("key"), level, 64 * n_words))
+        hashes = self.hashes[level]
+        n_words = math.ceil(n * max(BITS_PER_KEY, hashes / math.log(2)) / 64)
+        places = F.array(*bit_places(F.col("key"), level, 64 * n_words, hashes))
         words = (
             keys.select(F.explode(places).alias("place"))
             .groupBy(F.expr("place div 64").alias("i"))
@@ -59,7 +64,7 @@ class Cascade:
         """Whether one filter holds a key, rightly or by mistake."""
         bits = self.filters[level]
         found = F.lit(True)
-        for place in bit_places(key, level, 8 * len(bits)):
+        for place in bit_places(key, level, 8 * len(bits), self.hashes[level]):
             byte = F.substring(F.lit(bits), F.floor(place / 8).cast("int") + 1, F.lit(1))
             value = F.conv(F.hex(byte), 16, 10).cast("long")
             found &= F.getbit(value, (place % 8).cast("int")) == 1

@@ -221,6 +221,13 @@ def test_url_rules_match_brute_force(spark):
     assert all((out[7 + i].verdict == "block") == (i % 3 == 0) for i in range(300))
 
 
+def test_url_filters_stay_small_beside_many_other_keys(spark):
+    keys = spark.range(200_000).selectExpr("CAST(id AS string) AS key", "id < 5 AS listed")
+    cascade = url_filter.Cascade(keys)
+    assert sum(map(len, cascade.filters)) < 200
+    assert keys.where(cascade.lists(keys.key) != keys.listed).count() == 0
+
+
 def test_mixing_meets_its_targets(spark):
     words = {"en": "the cat sat", "de": "der hund lief"}
     rows = [(i, " ".join([words["en" if i % 4 else "de"]] * 5)) for i in range(80)]
