@@ -155,6 +155,17 @@ def test_fingerprints_count_differing_paragraphs(spark):
     assert found["a"].other_likeness == 0
 
 
+def test_fingerprints_of_odd_tables(spark):
+    only_texts = spark.createDataFrame([("one\ntwo", "one\ntwo"), ("one\ntwo", "one\ntwo"), (None, None)], "text string, v string")
+    out = fingerprints.compare_versions(only_texts, "text", ["v"])
+    assert out.columns == ["fingerprint", "v_fingerprint", "v_likeness"]
+    assert [r.v_likeness for r in out.collect()] == [1, 1, 1]
+    clashing = spark.createDataFrame([("a\nb", "b", 1, 2, 3)], "text string, v string, row int, texts int, found int")
+    (row,) = fingerprints.compare_versions(clashing, "text", ["v"]).collect()
+    assert (row.row, row.texts, row.found, row.v_likeness) == (1, 2, 3, 0.5)
+    assert fingerprints.compare_versions(only_texts.limit(0), "text", ["v"]).count() == 0
+
+
 def test_fingerprints_keep_what_lies_around_a_change(spark):
     sentences = " ".join(" ".join(prose(i, 9)) + "." for i in range(12))
     texts = [sentences, "short one. And another.", "again " * 300, "somewhat extraordinary words here"]
