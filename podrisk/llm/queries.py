@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podrisk.llm import (
+    alignment,
     bpe,
+    language_id,
+    lexical_search,
     mixing,
     near_dedup,
     quality_model,
@@ -24,6 +27,7 @@ N_SHARDS = 24
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 QUALITY_THRESHOLD = 0.3
 HELD_OUT_FOLDS = 5
+LANGUAGE_FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def tokenizer_file() -> str:
@@ -120,3 +124,26 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.expr(written % formal), 256).alias("base_sha256"),
         F.expr(written % "found").alias("spans"),
     )
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.best_documents(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_statistics(
+        read_table(spark, sf_dir, "documents"), tokenizer_file(), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a network that learned from three quarters of them."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(LANGUAGE_FOLDS))
+    held_out = fold == HELD_OUT_FOLD
+    net = language_id.train(docs.where(~held_out), docs.where(~held_out).selectExpr("doc_id", "lang AS language"))
+    told = docs.select("doc_id", held_out.alias("held_out"), language_id.language(net).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.language").alias("lang_pred"), F.col("told.score").alias("score"))
