@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,13 +24,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podrisk.llm.bpe import byte_letters, spread, tokenizer_name
+from podrisk.llm.bpe import SPLIT, byte_letters, spread, tokenizer_name
 from podrisk.llm.words import text_slices
 from podrisk.session import write_and_read
 
 # Text of the documents that share one list of pairs, and of those that are aligned at once.
 BLOCK_BYTES = 2 << 20
 SLICE_BYTES = 1 << 18
+# Signs from here on may be letters that not every library knows yet.
+LATER_SIGNS = re.compile("[\u0530-\U0010ffff]")
 
 
 class Pieces(NamedTuple):
@@ -102,6 +105,16 @@ class Tokenizers:
         for token, i in vocabulary.items():
             tokens[i] = bytes(letters.get(x, 0) for x in token)
         self.a_pieces = pieces_of(tokens)
+        # A second library encodes the same vocabulary faster, where ids follow the order of the merges.
+        merges = [m.split(" ") if isinstance(m, str) else m for m in json.loads(definition)["model"]["merges"]]
+        merged = [vocabulary[a + b] for a, b in merges]
+        self.fast_a = None
+        if merged == sorted(merged):
+            from tiktoken import Encoding
+
+            special = {t["id"] for t in json.loads(definition)["added_tokens"]}
+            ranks = {token: i for i, token in enumerate(tokens) if token and i not in special}
+            self.fast_a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=b_file)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_pieces = pieces_of([
@@ -112,12 +125,16 @@ class Tokenizers:
         # The written id of every token behind each sign that can stand before it.
         self.written = {sign: np.array([f"{sign}{i}" for i in range(size)], dtype=object) for sign in ",;|"}
 
+    def a_ids(self, text: str) -> list[int]:
+        """The A tokens of a text with a space before it."""
+        if self.fast_a and not LATER_SIGNS.search(text):
+            return self.fast_a.encode_ordinary(" " + text)
+        return self.a.encode(" " + text, add_special_tokens=False).ids
+
     def align(self, texts: list[str]) -> Aligned:
         """Align whole texts. Empty ones, and those that a tokenizer doesn't give back as they are, have no tokens."""
-        a_ids = [x.ids for x in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b_ids = self.b.encode(texts, num_threads=1)
-        a = [np.array(x, dtype=np.int64) for x in a_ids]
-        b = [np.array(x, dtype=np.int64) for x in b_ids]
+        a = [np.array(self.a_ids(t), dtype=np.int64) for t in texts]
+        b = [np.array(x, dtype=np.int64) for x in self.b.encode(texts, num_threads=1)]
         for i, text in enumerate(texts):
             whole = b" " + text.encode()
             if not text or self.a_pieces.text_of(a[i]) != whole or self.b_pieces.text_of(b[i]) != whole:
