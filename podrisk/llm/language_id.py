@@ -164,8 +164,14 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_language: int = TEXTS_PE
     Should a document have several labels, the least counts.
     """
     known = labels.where("language IS NOT NULL").groupBy("doc_id").agg(F.min("language").alias("language"))
+    # Of a frequent language only about twice as many as needed are sorted, however many there are.
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
+    sizes = known.groupBy("language").count()
+    known = known.join(sizes, "language").where(chance * F.col("count") <= 2 * texts_per_language + 10)
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language).drop("n")
+    picked = known.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language)
+    # At most texts_per_language rows of each language.
+    picked = F.broadcast(picked.select("doc_id", "language"))
     chars = F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0))
     starts = F.array_distinct(
         F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_TEXT - 1)), lambda i: F.floor(chars * i / (WINDOWS_PER_TEXT - 1)))
