@@ -2,8 +2,7 @@
 
 The snapshot is long, not wide: one row per emitted label. Sparse labels
 (desk pod figures and pod Greeks) appear only when non-zero; the 65 dense
-labels appear on every date. All parts are small views of the contribution
-totals, unioned.
+labels appear on every date. Every figure is a sum of contribution totals.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from podrisk.config import DEFAULT, RiskConfig
 from podrisk.functions import to_double
 from podrisk.operators import rollup as R
 from podrisk.operators.labels import always_labels, join_label, pod_labels
-from podrisk.operators.pods import PRINCIPAL
+from podrisk.operators.pods import DESK, PRINCIPAL
 
 SNAPSHOT_COLUMNS = ("as_of", "label", "value")
 
@@ -24,67 +23,66 @@ def _unless_all(c: str) -> Column:
     return F.when(F.col(c) != R.ALL, F.col(c))
 
 
-def _rows(df: DataFrame, label: Column, value: str) -> DataFrame:
-    return df.select("as_of", label.alias("label"), to_double(F.col(value)).alias("value"))
-
-
-def daily_risk_snapshot(totals: DataFrame, prices: DataFrame, dates: DataFrame, pods: DataFrame,
+def figure_labels(pod: Column, cfg: RiskConfig, measures: tuple[str, ...]) -> Column:
+    """The labels that a row of contribution totals counts towards, each with the row's value for it."""
+    kind, asset, bucket, side = (F.col(c) for c in ("kind", "asset", "bucket", "side"))
+    desk, fund = F.lit(cfg.desk_label), F.lit(cfg.fund_label)
+    major, options, on_desk = asset.isin(*cfg.majors), bucket == "Options", kind == DESK
+
+    def row(label: Column, measure: str, when: Column | None = None) -> Column:
+        figure = F.struct(label.alias("label"), F.col(measure).alias("value"))
+        return figure if when is None else F.when(when, figure)
+
+    rows = [
+        row(join_label(pod, asset, bucket, "Delta"), "delta"),
+        row(join_label(pod, asset, "Delta"), "delta"),
+        row(join_label(pod, "Delta"), "delta"),
+        row(join_label(pod, asset, "Spot Delta"), "delta", (kind == PRINCIPAL) & (side == "spot")),
+        row(join_label(desk, asset, "Spot Delta"), "delta", on_desk & (side == "spot")),
+        row(join_label(desk, asset, "Options Delta"), "delta", on_desk & (side == "options")),
+        row(join_label(desk, "ex-Alts Delta"), "delta", on_desk & major),
+    ]
+    for measure in ("delta", "gamma", "vega"):
+        if measure not in measures:
+            continue
+        name = measure.capitalize()
+        rows += [
+            row(join_label(desk, asset, name), measure, on_desk),
+            row(join_label(desk, name), measure, on_desk),
+            row(join_label(fund, asset, "Total", name), measure),
+            row(join_label(fund, "Total", name), measure),
+        ]
+        if measure != "delta":
+            rows.append(row(join_label(pod, asset, "Options", name), measure, options & major))
+    return F.array_compact(F.array(*rows))
+
+
+def daily_risk_snapshot(totals: DataFrame, prices: DataFrame | None, dates: DataFrame, pods: DataFrame,
                         cfg: RiskConfig = DEFAULT, measures=("delta", "gamma", "vega", "price")) -> DataFrame:
-    """All emitted labels of every date.
+    """All emitted labels of every date, from one aggregation.
 
-    ``measures`` restricts the snapshot to figures computed from those
-    measures; ``("delta",)`` gives the Delta-only snapshot, which never touches
-    the Greek and price columns.
+    Every contribution total is exploded to the labels it counts towards. The labels that a
+    date always has join in as zeros; a label that is not always there is left out
+    when it sums to exactly zero. ``measures`` restricts the snapshot to figures computed from those
+    measures; ``("delta",)`` gives the Delta-only snapshot, which never touches the Greek and price columns.
     """
-    desk, fund = cfg.desk_label, cfg.fund_label
-    parts: list[DataFrame] = []
-
-    parts.append(_rows(R.pod_delta_rollup(totals),
-                       join_label(F.col("pod"), _unless_all("asset"), _unless_all("bucket"), "Delta"), "delta"))
-    parts.append(_rows(R.principal_delta_rollup(totals, dates, cfg, pods),
-                       join_label(F.col("pod"), _unless_all("asset"), _unless_all("bucket"), "Delta"), "delta"))
-
-    split = R.spot_options_split(totals, dates, cfg)
-    principal_spot = (
-        totals.where((F.col("kind") == "principal") & (F.col("side") == "spot"))
-        .groupBy("as_of", "pod", "asset").agg(F.sum("delta").alias("spot"))
-    )
-    spot_grid = R.pod_grid(dates, pods, ("asset",), [(PRINCIPAL, a) for a in cfg.assets])
-    principal_spot = R._fill(spot_grid, principal_spot, ["as_of", "pod", "asset"], ["spot"])
-    parts.append(_rows(principal_spot, join_label(F.col("pod"), F.col("asset"), "Spot Delta"), "spot"))
-
-    desk_split = split.where(F.col("scope") == "desk")
-    parts.append(_rows(desk_split, join_label(desk, F.col("asset"), "Spot Delta"), "spot"))
-    parts.append(_rows(desk_split, join_label(desk, F.col("asset"), "Options Delta"), "options"))
-
-    summary = R.desk_delta_summary(totals, dates, cfg)
-    summary_label = (
-        F.when(F.col("asset") == R.ALL, F.lit(f"{desk} Delta"))
-        .when(F.col("asset") == "EX_ALTS", F.lit(f"{desk} ex-Alts Delta"))
-        .otherwise(join_label(desk, F.col("asset"), "Delta"))
-    )
-    parts.append(_rows(summary, summary_label, "delta"))
-
-    fund_rows = R.fund_totals(totals, dates, cfg)
-    greek_measures = [m for m in ("Gamma", "Vega") if m.lower() in measures]
-    if greek_measures:
-        parts.append(_rows(R.pod_option_greeks(totals, cfg),
-                           join_label(F.col("pod"), F.col("asset"), "Options", F.col("measure")), "value"))
-        parts.append(_rows(R.principal_option_greeks(totals, cfg, by_pod=True),
-                           join_label(F.col("pod"), F.col("asset"), "Options", F.col("measure")), "value"))
-        greeks = R.desk_greek_summary(totals, dates, cfg)
-        parts.append(_rows(greeks, join_label(desk, _unless_all("asset"), F.col("measure")), "value"))
+    figures = totals.select("as_of", F.inline(figure_labels(F.col("pod"), cfg, measures)))
+    always = always_labels(dates, pods, cfg)
+    if "price" not in measures:
+        always = always.where(F.col("label").endswith("Delta"))
     else:
-        fund_rows = fund_rows.where(F.col("measure") == "Delta")
-    parts.append(_rows(fund_rows, join_label(fund, _unless_all("asset"), "Total", F.col("measure")), "value"))
-
-    if "price" in measures:
-        parts.append(_rows(prices, join_label(F.col("asset"), "Price"), "price"))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        always = always.where(~F.col("label").isin([f"{x} Price" for x in cfg.majors]))
+    zeros = always.select("as_of", "label", F.lit(0).alias("value"), F.lit(True).alias("always"))
+    summed = (
+        figures.withColumn("always", F.lit(False)).unionByName(zeros)
+        .groupBy("as_of", "label").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"), F.bool_or("always").alias("always"))
+        .where(F.col("always") | (F.col("value") != 0))
+        .select("as_of", "label", to_double(F.col("value")).alias("value"))
+    )
+    if "price" not in measures:
+        return summed
+    return summed.unionByName(prices.select("as_of", join_label(F.col("asset"), "Price").alias("label"), "price")
+                              .withColumnRenamed("price", "value"))
 
 
 def densify_metrics(snapshot: DataFrame, dates: DataFrame, pods: DataFrame,

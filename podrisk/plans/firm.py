@@ -7,7 +7,7 @@ for the report layout, ``report_cells``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,13 @@ from podrisk.operators import firm as FM
 from podrisk.operators import rollup as R
 from podrisk.operators import valuation as V
 from podrisk.operators import weekly as W
-from podrisk.operators.exposure import reconcile_sources
+from podrisk.operators.exposure import exposure_by_coin, reconcile_sources
 from podrisk.operators.labels import metric_label
 from podrisk.plans.risk import RiskPlan, daily_risk_snapshot_compat, risk_plan, snapshot_of
 from podrisk.plans.valuation import ValuationPlan, compat_series, valuation_plan
 from podrisk.session import date_table, materialize, read_table
-from podrisk.sources.sinks import store_of, write_by_date
+from podrisk.sources.sinks import store_of
+from podrisk.sources.versions import write_version
 
 
 @dataclass
@@ -68,8 +69,8 @@ class FirmPlan:
 
 
 def firm_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-              only: DataFrame | None = None) -> FirmPlan:
-    """The shared plan of the firm jobs, for all dates or ``only`` those of a table."""
+              only: list[date] | None = None) -> FirmPlan:
+    """The shared plan of the firm jobs, for all dates or ``only`` some."""
     return FirmPlan(risk_plan(spark, data_dir, cfg, only=only), valuation_plan(spark, data_dir, cfg, only=only), cfg)
 
 
@@ -81,7 +82,9 @@ def validate_inputs(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def passive_beta_delta(spark: SparkSession, data_dir: str,
                        mining_units: int = DEFAULT.mining_units) -> DataFrame:
     """Passive beta exposure per date, with so many units of BTC added for mining."""
-    return firm_plan(spark, data_dir, DEFAULT.with_(mining_units=mining_units)).passive
+    cfg = DEFAULT.with_(mining_units=mining_units)
+    val = valuation_plan(spark, data_dir, cfg)
+    return FM.passive_beta_delta(V.slice_series(val.group_series), val.price_series, cfg)
 
 
 def liquid_ventures_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,14 +101,11 @@ def daily_firm_report(spark: SparkSession, data_dir: str, dates: list[date] | No
     """The full daily firm metric set of every date, or of the given ones.
 
     The report and the input gaps behind it are also saved by date; a rerun
-    replaces only the dates that it computes. A date without gaps is saved with
-    one row whose check is null, so that earlier gaps of the date go.
+    replaces only the dates that it computes.
     """
-    only = None if dates is None else date_table(spark, dates)
-    p = firm_plan(spark, data_dir, only=only)
-    write_by_date(p.report, store_of(spark, data_dir, "daily_firm_report"))
-    checked = p.risk.dates.join(p.violations, "as_of", "left")
-    write_by_date(checked, store_of(spark, data_dir, "input_violations"))
+    p = firm_plan(spark, data_dir, only=dates)
+    write_version(p.report, store_of(spark, data_dir, "daily_firm_report"))
+    write_version(p.violations, store_of(spark, data_dir, "input_violations"), p.risk.dates)
     return p.report
 
 
@@ -139,6 +139,17 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                              p.val.groups, p.val.lookup, p.val.files)
 
 
+def firm_exposure_by_coin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firm's total exposure to each coin: desk, principal and passive beta holdings, largest first."""
+    p = firm_plan(spark, data_dir)
+    books = FM.chosen_workbooks(p.sliced).join(p.val.files.select("source", "file_id"), "source")
+    members = (
+        p.val.groups.where(F.col("group_name") == "Passive Beta").join(p.val.lookup, ["file_id", "ticker"])
+        .join(books, "file_id").select("as_of", "ticker", "value")
+    )
+    return exposure_by_coin(p.risk.contributions, members, p.passive, p.cfg)
+
+
 def merge_metrics_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot and firm figures merged, the firm figures winning."""
     p = firm_plan(spark, data_dir)
@@ -173,7 +184,7 @@ def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None
     chosen = read = None
     if report_dates is not None:
         chosen = date_table(spark, report_dates)
-        read = chosen.unionByName(chosen.select(F.date_sub("as_of", DEFAULT.lag_days).alias("as_of"))).distinct()
+        read = sorted({*report_dates, *(d - timedelta(days=DEFAULT.lag_days) for d in report_dates)})
     p = firm_plan(spark, data_dir, only=read)
     report = p.report
     wow = W.week_over_week(report, p.cfg)
@@ -187,7 +198,7 @@ def weekly_report(spark: SparkSession, data_dir: str, report_dates: list | None
     cells = W.report_cell_feed(wow, layout)
     if chosen is not None:
         cells = cells.join(chosen, "as_of", "left_semi")
-    write_by_date(cells, store_of(spark, data_dir, "weekly_report_cells"))
+    write_version(cells, store_of(spark, data_dir, "weekly_report_cells"))
     return W.weekly_report(wow, layout, chosen)
 
 

@@ -22,9 +22,11 @@ from podrisk.operators import contributions as C
 from podrisk.operators import exposure as E
 from podrisk.operators.labels import metric_label as _metric_label
 from podrisk.operators.pods import pod_table
-from podrisk.session import date_table, materialize, read_table
+from podrisk.session import materialize, read_table
 from podrisk.sources import risk_exports as X
-from podrisk.sources.sinks import land_by_date, store_of, write_by_date
+from podrisk.sources.landing import lines_of_dates
+from podrisk.sources.sinks import store_of
+from podrisk.sources.versions import write_version
 
 
 @dataclass
@@ -64,11 +66,9 @@ class RiskPlan:
 
 
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
-                   measures=X.MEASURES, trim: bool = True, only: DataFrame | None = None) -> RiskPlan:
-    """The shared plan over given loaded lines and pod table, for all dates or ``only`` those of a table."""
+                   measures=X.MEASURES, trim: bool = True) -> RiskPlan:
+    """The shared plan over given loaded lines and pod table."""
     files = X.dated_files(lines)
-    if only is not None:
-        files = files.join(only, "as_of", "left_semi")
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
     dates = files.select("as_of").distinct()
@@ -76,10 +76,13 @@ def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEF
 
 
 def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-              measures=X.MEASURES, trim: bool = True, only: DataFrame | None = None) -> RiskPlan:
-    """The shared plan over the ``risk_lines`` and ``desk_pods`` tables of a data folder."""
-    return risk_plan_from(read_table(spark, data_dir, "risk_lines"),
-                          read_table(spark, data_dir, "desk_pods"), cfg, measures, trim, only)
+              measures=X.MEASURES, trim: bool = True, only: list[date] | None = None) -> RiskPlan:
+    """The shared plan over the ``risk_lines`` and ``desk_pods`` tables of a data folder.
+
+    For chosen dates it reads their partitions of a copy by date, which takes in new files first.
+    """
+    lines = read_table(spark, data_dir, "risk_lines") if only is None else lines_of_dates(spark, data_dir, only)
+    return risk_plan_from(lines, read_table(spark, data_dir, "desk_pods"), cfg, measures, trim)
 
 
 # ---- ingest and nodes -------------------------------------------------------
@@ -87,8 +90,7 @@ def risk_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
 def ingest_risk_exports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Latest delivery of every export file, each line once, dated and normalised.
 
-    The lines are landed as a table by date, which a rerun replaces date by
-    date. Lines of files whose path holds no valid date go to a quarantine
+    The lines are landed as a table by date, of which a rerun writes a new version. Lines of files whose path holds no valid date go to a quarantine
     table; in strict mode the job fails instead, naming some of those files.
     """
     lines = read_table(spark, data_dir, "risk_lines")
@@ -98,9 +100,14 @@ def ingest_risk_exports(spark: SparkSession, data_dir: str, strict: bool = False
             sample = [r.export_path for r in undated.limit(5).collect()]
             raise ValueError(f"export files without a valid date in their path, e.g. {sample}")
     X.quarantined_lines(lines).write.mode("overwrite").parquet(store_of(spark, data_dir, "undated_export_lines"))
+    current, files = landed_lines(lines)
+    return write_version(current, store_of(spark, data_dir, "export_lines"), files.select("as_of"))
+
+
+def landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean lines that the landed table holds, and the files that they come from."""
     files = X.dated_files(lines)
-    current = X.ingest_risk_exports(lines, files=files).drop("line_seq")
-    return land_by_date(current, files, store_of(spark, data_dir, "export_lines"))
+    return X.ingest_risk_exports(lines, files=files).drop("line_seq"), files
 
 
 def date_from_path_digits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,12 +280,11 @@ def snapshot_of(p: RiskPlan, measures=X.MEASURES) -> DataFrame:
 def daily_risk_snapshot(spark: SparkSession, data_dir: str, dates: list[date] | None = None) -> DataFrame:
     """The full daily risk metric set of every date, or of the given ones.
 
-    It is also saved by date; a rerun replaces only the dates that it computes.
+    It is also saved by date; a rerun replaces only the dates that it computes. For
+    given dates no other date's lines are read.
     """
-    only = None if dates is None else date_table(spark, dates)
-    snapshot = materialize(snapshot_of(risk_plan(spark, data_dir, only=only)))
-    write_by_date(snapshot, store_of(spark, data_dir, "daily_risk_snapshot"))
-    return snapshot
+    snapshot = snapshot_of(risk_plan(spark, data_dir, only=dates))
+    return write_version(snapshot, store_of(spark, data_dir, "daily_risk_snapshot"))
 
 
 def densify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,3 +334,20 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day historical value at risk and volatility per pod, desk and fund."""
     p = risk_plan(spark, data_dir)
     return E.value_at_risk(p.contributions, p.nodes, p.dates, p.cfg)
+
+
+def stress_test(spark: SparkSession, data_dir: str, price_moves: tuple[float, ...] = (-30, -20, -10, 0, 10, 20, 30),
+                vol_moves: tuple[float, ...] = (-20, 0, 20)) -> DataFrame:
+    """Gains and losses of each pod, the desk and the fund under joint price and volatility moves."""
+    return E.stress_results(risk_plan(spark, data_dir).contributions, price_moves, vol_moves)
+
+
+def expiry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which Delta, Gamma and Vega of each pod runs off on which date."""
+    return E.expiry_profile(risk_plan(spark, data_dir).universe)
+
+
+def export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and incomplete exports, by folder and date."""
+    lines = read_table(spark, data_dir, "risk_lines")
+    return X.export_coverage(lines, X.ingest_risk_exports(lines, measures=X.MEASURES))

@@ -7,6 +7,7 @@ chosen on the listing; only their rows are read.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 from datetime import date
@@ -18,7 +19,9 @@ from podrisk.config import DEFAULT, RiskConfig
 from podrisk.operators import valuation as V
 from podrisk.session import materialize, read_table
 from podrisk.sources import archive as A
-from podrisk.sources.sinks import land_by_date, store_of
+from podrisk.sources.landing import landed_table
+from podrisk.sources.sinks import store_of
+from podrisk.sources.versions import write_version
 
 
 @dataclass
@@ -29,14 +32,10 @@ class ValuationPlan:
     rows: DataFrame
     cfg: RiskConfig
 
-    @cached_property
+    @property
     def ingested(self) -> DataFrame:
-        """The selected workbooks' rows with the two metrics, computed once.
-
-        Narrow (ticker and two numbers per row); the files, sections, look-ups
-        and both series read it instead of unpacking the cell arrays again.
-        """
-        return materialize(self.rows)
+        """The selected workbooks' rows with the two metrics: a scan of the landed rows."""
+        return self.rows
 
     @cached_property
     def files(self) -> DataFrame:
@@ -68,17 +67,29 @@ class ValuationPlan:
 
 
 def valuation_plan(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT,
-                   start_date: date | None = None, only: DataFrame | None = None) -> ValuationPlan:
-    """The shared plan over the archive, for all dates or ``only`` those of a table."""
+                   start_date: date | None = None, only: list[date] | None = None) -> ValuationPlan:
+    """The shared plan over the archive, for all dates or ``only`` some.
+
+    The two metrics are taken out of the sheet rows once, when their file is first seen.
+    """
     archive = read_table(spark, data_dir, "archive_files")
     sheet_lines = read_table(spark, data_dir, "sheet_lines")
     selected = A.filter_start_date(archive, cfg, start_date)
     if only is not None:
-        selected = selected.join(only.select(F.col("as_of").alias("dir_date")), "dir_date", "left_semi")
-    ingested = A.ingest_valuation_archive(selected, sheet_lines, cfg)
+        selected = selected.where(F.col("dir_date").isin(only))
+    headers = hashlib.sha256(f"{cfg.market_value_header}\0{cfg.price_header}".encode()).hexdigest()[:8]
+    narrow = landed_table(spark, data_dir, "sheet_lines", f"sheet_metrics_{headers}", lambda x: A.sheet_metrics(x, cfg))
+    ingested = A.ingest_valuation_archive(selected, narrow)
     return ValuationPlan(archive, sheet_lines, selected, ingested, cfg)
 
 
+def valuation_plan_from(archive: DataFrame, sheet_lines: DataFrame, cfg: RiskConfig = DEFAULT) -> ValuationPlan:
+    """The plan over a given listing of workbooks and their sheet rows."""
+    selected = A.filter_start_date(archive, cfg)
+    rows = A.ingest_valuation_archive(selected, A.sheet_metrics(sheet_lines, cfg))
+    return ValuationPlan(archive, sheet_lines, selected, rows, cfg)
+
+
 def discover_sheet_files(spark: SparkSession, data_dir: str,
                          sample_name: str = DEFAULT.sample_sheet_name) -> DataFrame:
     """Valuation workbooks of the archive listing, named like the sample up to its date."""
@@ -104,14 +115,14 @@ def filter_start_date(spark: SparkSession, data_dir: str, start_date: date = DEF
 def ingest_valuation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every selected workbook, dated, with market value and reference price.
 
-    They are landed as a table by date, which a rerun replaces date by date.
+    They are landed as a table by date, of which a rerun writes a new version.
     Workbooks whose folders hold no valid date are listed in a quarantine table.
     """
     p = valuation_plan(spark, data_dir)
     A.quarantined_workbooks(p.selected).write.mode("overwrite").parquet(
         store_of(spark, data_dir, "undated_workbooks"))
     dates = p.selected.select(F.col("dir_date").alias("as_of")).where(F.col("as_of").isNotNull())
-    return land_by_date(p.rows, dates, store_of(spark, data_dir, "workbook_rows"))
+    return write_version(p.rows, store_of(spark, data_dir, "workbook_rows"), dates)
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,21 +81,25 @@ def _cell(header: str) -> Column:
     return F.get(hits, 0)["value"]
 
 
-def ingest_valuation_archive(selected: DataFrame, sheet_lines: DataFrame,
-                             cfg: RiskConfig = DEFAULT) -> DataFrame:
-    """Rows of every selected workbook with a valid folder date, dated and with the two metrics."""
+def sheet_metrics(sheet_lines: DataFrame, cfg: RiskConfig = DEFAULT) -> DataFrame:
+    """Sheet rows with only the two metrics of all their cells."""
+    return sheet_lines.select(
+        "file_id", "row_no", "ticker",
+        _cell(cfg.market_value_header).alias("market_value"),
+        _cell(cfg.price_header).alias("reference_price"),
+    )
+
+
+def ingest_valuation_archive(selected: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Rows of every selected workbook with a valid folder date, dated; ``metrics`` is from :func:`sheet_metrics`."""
     files = broadcast_if_small(
         selected.where(F.col("dir_date").isNotNull()).select(
             "file_id", F.col("dir_date").alias("as_of"), "file_date", F.col("path").alias("source")
         ),
         MAX_BROADCAST_FILES,
     )
-    rows = sheet_lines.join(files, "file_id", "inner")
-    return rows.select(
-        "as_of", "file_date", "source", "file_id", "row_no", "ticker",
-        _cell(cfg.market_value_header).alias("market_value"),
-        _cell(cfg.price_header).alias("reference_price"),
-    )
+    return metrics.join(files, "file_id", "inner").select(
+        "as_of", "file_date", "source", "file_id", "row_no", "ticker", "market_value", "reference_price")
 
 
 def quarantined_workbooks(selected: DataFrame) -> DataFrame:

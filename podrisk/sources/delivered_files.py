@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podrisk.functions.csv import csv_cells, csv_lines, number
+from podrisk.session import broadcast_if_small
 from podrisk.sources.risk_csv import EXPORT_COLUMNS, HEADER_LINES, MEASURE_COLUMNS
 
 _WHITE = " \t\r\n"
@@ -61,6 +62,12 @@ def scan_export_files(files: DataFrame) -> DataFrame:
     )
 
 
+def saved_date(path: str) -> Column:
+    """The date that a snapshot file is named by; null if it is named otherwise."""
+    stem = F.regexp_extract(F.substring_index(path, "/", -1), r"^(\d{4}-\d{2}-\d{2})\.csv$", 1)
+    return F.when(stem != "", F.try_to_date(stem, "yyyy-MM-dd"))
+
+
 def read_snapshot_files(files: DataFrame) -> DataFrame:
     """Saved wide daily snapshots as one row per file and metric label.
 
@@ -69,14 +76,39 @@ def read_snapshot_files(files: DataFrame) -> DataFrame:
     left out. A blank value is null, a label without a name is skipped, and a
     label that a file lacks has no row there.
     """
-    stem = F.regexp_extract(F.substring_index("path", "/", -1), r"^(\d{4}-\d{2}-\d{2})\.csv$", 1)
     lines = csv_lines(F.col("content"))
     cells = files.select(
         "path",
-        F.when(stem != "", F.try_to_date(stem, "yyyy-MM-dd")).alias("as_of"),
+        saved_date("path").alias("as_of"),
         csv_cells(F.get(lines, F.lit(0))).alias("labels"),
         csv_cells(F.get(lines, F.lit(1))).alias("values"),
     ).where(F.col("as_of").isNotNull())
     long = cells.select("path", "as_of", "values", F.posexplode("labels").alias("pos", "label"))
     return long.where(F.col("label").isNotNull()).select(
         "path", "as_of", "label", number(F.get("values", F.col("pos"))).alias("value"))
+
+
+def dated_snapshot_files(files: DataFrame) -> DataFrame:
+    """Saved snapshots with their ``run`` (the folder) and date; of files with the same path the one with the greatest id."""
+    dated = files.select(
+        "file_id", "path", "content", saved_date("path").alias("as_of"), F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("run"))
+    newest = files.groupBy("path").agg(F.max("file_id").alias("file_id"))
+    return dated.where(F.col("as_of").isNotNull()).join(newest, ["path", "file_id"], "left_semi")
+
+
+def saved_report_cells(files: DataFrame, cells: DataFrame, report_dates: list | None, lag_days: int) -> DataFrame:
+    """Every report cell with a saved value, for each run and date that has a snapshot of its own.
+
+    ``files`` is from :func:`dated_snapshot_files`. Current cells take the date's value, prior ones that of
+    ``lag_days`` earlier in the same run.
+    """
+    saved = read_snapshot_files(files).where(F.col("value").isNotNull()).withColumn(
+        "run", F.regexp_extract("path", r"(?s)^(.*)/", 1))
+    shown = files.select("run", "as_of").distinct()
+    if report_dates is not None:
+        shown = shown.where(F.col("as_of").isin(report_dates))
+    layout = broadcast_if_small(cells.select("cell", "section", "label", "period"))
+    lag = F.when(F.col("period") == "prior", lag_days).otherwise(0)
+    filled = saved.join(layout, "label").withColumn("as_of", F.date_add("as_of", lag))
+    return filled.join(shown, ["run", "as_of"], "left_semi").select(
+        "run", "as_of", "cell", "section", "label", "period", "value")

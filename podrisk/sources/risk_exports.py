@@ -14,7 +14,7 @@ to meet in one task, so a file holding a third of all rows does not skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podrisk.session import broadcast_if_small, write_and_read
@@ -137,3 +137,39 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 def export_dates(current: DataFrame) -> DataFrame:
     """The distinct as-of dates of the ingested lines."""
     return current.select("as_of").distinct()
+
+
+def folder_of(path: str) -> Column:
+    """A path up to its last slash; empty without one."""
+    return F.regexp_extract(path, r"(?s)^(.*)/", 1)
+
+
+def export_coverage(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Of each folder and working day, whether its exports are there, when they came and how complete they are.
+
+    ``current`` are the ingested lines. Days run from a folder's first export to the last of all; weekend days count if
+    they have exports. ``usual_lines`` is the median of the folder's earlier days. The windows see one
+    row per folder and day.
+    """
+    held = current.groupBy(folder_of("export_path").alias("folder"), "as_of").agg(F.count("*").alias("lines"))
+    delivered = (
+        lines.groupBy("export_path", "delivery_id").agg(F.min("received_at").alias("received_at"))
+        .withColumn("as_of", ddmmyyyy_date(first_eight_digits(F.col("export_path")))).where(F.col("as_of").isNotNull())
+        .groupBy(folder_of("export_path").alias("folder"), "as_of")
+        .agg(F.count_distinct("delivery_id").alias("deliveries"), F.min("received_at").alias("first_received"))
+    )
+    last = held.agg(F.max("as_of").alias("last"))
+    days = held.groupBy("folder").agg(F.min("as_of").alias("first")).join(F.broadcast(last)).select(
+        "folder", F.explode(F.sequence("first", "last")).alias("as_of"))
+    known = days.join(held, ["folder", "as_of"], "left").where(F.col("lines").isNotNull() | (F.weekday("as_of") < 5))
+    earlier = Window.partitionBy("folder").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = F.sort_array(F.collect_list("lines").over(earlier))
+    n = F.size("before")
+    middle = lambda i: F.get("before", F.floor(i).cast("int"))
+    usual = F.when(n > 0, (middle((n - 1) / 2) + middle(n / 2)) / 2)
+    found = F.col("lines").isNotNull()
+    return known.withColumn("before", ranked).join(delivered, ["folder", "as_of"], "left").select(
+        "folder", "as_of", found.alias("found"), F.coalesce("lines", F.lit(0)).alias("lines"),
+        usual.cast("double").alias("usual_lines"),
+        F.when(found, F.col("deliveries")).otherwise(0).alias("deliveries"),
+        F.when(found, F.col("first_received")).alias("first_received"))

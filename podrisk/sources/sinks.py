@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podrisk.session import broadcast_if_small, work_dir
+from podrisk.session import work_dir
 
 
 def store_of(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -30,22 +30,6 @@ def write_by_date(df: DataFrame, path: str, fmt: str = "parquet") -> None:
      .partitionBy("as_of").format(fmt).save(path))
 
 
-def read_dates(spark: SparkSession, path: str, dates: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Rows of a date-partitioned table for the given dates (partitions pruned)."""
-    table = spark.read.format(fmt).load(path)
-    return table.join(broadcast_if_small(dates.select("as_of").distinct()), "as_of", "left_semi")
-
-
-def land_by_date(df: DataFrame, dates: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` by date and give its ``dates`` read back, with the same columns.
-
-    The result is a scan of the landed table, so later filters on ``as_of`` prune partitions.
-    """
-    write_by_date(df, path)
-    landed = df.sparkSession.read.schema(df.schema).parquet(path)
-    return landed.join(broadcast_if_small(dates.select("as_of").distinct()), "as_of", "left_semi").select(*df.columns)
-
-
 SERIES_SCHEMA = "as_of date, source string, group_name string, metric string, value double"
 
 

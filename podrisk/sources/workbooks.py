@@ -12,7 +12,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -25,8 +24,6 @@ TICKER_HEADER = "Ticker"
 
 DECODED = ("file_id bigint, row_no bigint, ticker string, "
            "cells array<struct<header:string,value:double>>, error string")
-# What damaged archives, missing parts and malformed content raise.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError)
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -60,7 +57,8 @@ def _value(cell, strings: list[str]) -> str | float | None:
     """What a cell holds: a number, or text for all else; None when blank."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return _text(cell.find(f"{_MAIN}is")) or None
+        text = cell.find(f"{_MAIN}is")
+        return None if text is None else _text(text) or None
     stored = cell.findtext(f"{_MAIN}v")
     if not stored:
         return None
@@ -118,7 +116,8 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for file_id, content in zip(batch["file_id"], batch["content"]):
             try:
                 rows = [(file_id, *row, None) for row in sheet_rows(content)]
-            except UNREADABLE as e:
+            # A damaged or encrypted file can fail in any way, and must not stop the others.
+            except Exception as e:
                 rows = [(file_id, None, None, None, f"{type(e).__name__}: {e}")]
             yield pd.DataFrame(rows, columns=names).astype({"row_no": "Int64"})
 

@@ -12,6 +12,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
+from podrisk.session import read_table
 from podrisk.plans import firm, outline, risk, valuation
 
 MAJORS = ("BTC", "ETH", "SOL")
@@ -408,7 +409,9 @@ def test_strict_ingest_fails_on_undated_files(spark, sf0001):
 
 def test_line_scan_never_parses_dates(spark, sf0001):
     """The export date is read per file; no date parse may reach the scan of the lines."""
-    for job in (risk.ingest_risk_exports, risk.first_measures_by_key, risk.risk_contributions):
+    # What the ingest lands, as its result is a scan of the landed table.
+    landed = lambda spark, folder: risk.landed_lines(read_table(spark, folder, "risk_lines"))[0]
+    for job in (landed, risk.first_measures_by_key, risk.risk_contributions):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         scans = [line for line in plan.split("\n") if "risk_lines.parquet" in line]
         assert scans, job.__name__
