@@ -223,9 +223,11 @@ def mix_documents(
     counted = rates.select(
         F.col("doc_id").alias("rate_id"), F.col("text_hash").alias("rate_hash"), copies.alias("copies")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("rate_id")) & (F.xxhash64("text") == F.col("rate_hash"))
+    # Packed, so that no column of the documents can clash with those of the rates.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("rate_id")) & (F.xxhash64("document.text") == F.col("rate_hash"))
     return (
-        docs.join(counted, same)
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(counted, same)
+        .select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        .select("document.*")
     )
