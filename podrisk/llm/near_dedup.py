@@ -334,8 +334,19 @@ def near_duplicate_classes(
 def keep_one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the one with the least id.
 
-    Of rows that repeat an id, one stays. Rows without an id stay.
+    Different texts that share an id are judged one by one. Of rows that repeat an id and its text, one
+    stays. Rows without an id stay.
     """
-    kept = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    identified = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return identified.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    # One positive number for each id and text.
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    identified = docs.where("doc_id IS NOT NULL")
+    texts = identified.select(key.alias("doc_id"), "text")
+    classes = near_duplicate_classes(texts, similarity).distinct().toDF("key", "class")
+    ids = identified.select(key.alias("key"), F.col("doc_id").alias("id"))
+    kept = write_and_read(
+        ids.join(classes, "key").groupBy("class").agg(F.min(F.struct("id", "key")).alias("least")).select("least.key"),
+        "near-kept",
+    )
+    rows = identified.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    one = rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return one.union(docs.where("doc_id IS NULL"))
