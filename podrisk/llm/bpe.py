@@ -9,6 +9,7 @@ word, until no pair is left. Tokens of frequent words are kept between batches.
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 import sys
 import unicodedata
@@ -27,6 +28,8 @@ from podrisk.llm.words import buffers, text_slices
 # with the space before them, then white space.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KEPT_WORDS = 200_000
+# Longer words, in bytes, are merged one by one: a round over all of them would touch too much for one merge.
+LONG_WORD = 8192
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -106,8 +109,48 @@ class ByteBpe:
             return [text[a:b] for _, (a, b) in self.library_split(text)]
         return self.split.findall(text)
 
+    @functools.cached_property
+    def pairs(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged token of each pair, by its key."""
+        values = zip(self.pair_ranks.tolist(), self.pair_ids.tolist(), strict=True)
+        return dict(zip(self.pair_keys.tolist(), values, strict=True))
+
+    def merge_long(self, word: str) -> np.ndarray:
+        """Token ids of one long word: pairs wait in a heap, and a merge only looks at its neighbours."""
+        ids = self.byte_ids[np.frombuffer(word.encode(), dtype=np.uint8)].tolist()
+        n = len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting = []
+
+        def wait(i: int, push) -> None:
+            if i >= 0 and after[i] < n and (found := self.pairs.get(ids[i] * self.size + ids[after[i]])):
+                push((found[0], i, ids[i], ids[after[i]], found[1]))
+
+        for i in range(n - 1):
+            wait(i, waiting.append)
+        heapq.heapify(waiting)
+        push = functools.partial(heapq.heappush, waiting)
+        while waiting:
+            _, i, left, right, merged = heapq.heappop(waiting)
+            j = after[i]
+            # The pair may be gone by now.
+            if ids[i] != left or j >= n or ids[j] != right:
+                continue
+            ids[i], ids[j], after[i] = merged, -1, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            wait(before[i], push)
+            wait(i, push)
+        return np.array([x for x in ids if x >= 0], dtype=np.int64)
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of many words in a row, and the number of each word's."""
+        long = [len(w) > LONG_WORD // 4 and len(w.encode()) > LONG_WORD for w in words]
+        if any(long):
+            short, counts = self.merge([w for w, x in zip(words, long, strict=True) if not x])
+            rest = iter(np.split(short, np.cumsum(counts)[:-1]))
+            parts = [self.merge_long(w) if x else next(rest) for w, x in zip(words, long, strict=True)]
+            return np.concatenate(parts), np.array([len(p) for p in parts], dtype=np.int64)
         encoded = [w.encode() for w in words]
         lengths = np.array([len(w) for w in encoded], dtype=np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(encoded), dtype=np.uint8)]

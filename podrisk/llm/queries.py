@@ -91,8 +91,8 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """A fifth of the documents, which the quality model never learns from."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(HELD_OUT_FOLDS)) == 0
+    """A fifth of the documents, which the quality model never learns from; those without an id belong to it."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(HELD_OUT_FOLDS)) == 0
 
 
 def train_quality_model(spark: SparkSession, sf_dir: str, docs: DataFrame) -> quality_model.Trees:

@@ -258,3 +258,41 @@ def test_mixing_keeps_every_document_beside_a_rare_language(spark, caplog):
     copies = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert copies == {i: 1 if i % 50 else 4 for i in range(200)}
     assert "'es': 0.07" in caplog.text
+
+
+def test_mixing_takes_any_column(spark):
+    docs = spark.createDataFrame([(i, "the cat", 1, 2, 3, 4, 5) for i in range(4)],
+                                 "doc_id long, text string, copies int, copy int, rate_id int, rate_hash int, document int")
+    labels = spark.createDataFrame([(0, "en")], "doc_id long, domain string")
+    mixed = mixing.mix_documents(docs, labels, {"en": 1})
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == sorted(map(tuple, docs.collect()))
+    assert mixing.mix_documents(docs.limit(0), labels, {"en": 1}).count() == 0
+
+
+def test_different_texts_with_one_id_stay(spark):
+    a, b, c = (" ".join(prose(f"same id {i}", 60)) for i in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, c), (0, a + " more"), (3, None), (3, "")]
+    kept = near_dedup.keep_one_of_each_class(table(spark, rows)).collect()
+    assert len(kept) == 5
+    assert {(r.doc_id, r.text) for r in kept} == {(0, a + " more"), (1, b), (2, c), (3, None), (3, "")}
+
+
+def test_long_runs_are_scanned_in_linear_time():
+    """The run of digits is made up and holds no secret beyond its form."""
+    import time
+
+    start = time.process_time()
+    assert [k for k, _, _ in secret_scan.find_secrets("0123456789abcdef" * 60_000)] == ["hex"]
+    assert time.process_time() - start < 20
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_long_words_are_merged_like_short_ones(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        coder = bpe.ByteBpe(file.read())
+    rng = random.Random(2)
+    words = ["".join(rng.choice("acgtü") for _ in range(n)) for n in (3000, 5, 400, 1)] + ["a" * 999]
+    expected = coder.merge(words)
+    monkeypatch.setattr(bpe, "LONG_WORD", 100)
+    ids, counts = coder.merge(words)
+    assert ids.tolist() == expected[0].tolist() and counts.tolist() == expected[1].tolist()
