@@ -23,6 +23,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; all documents stay."""
     redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -36,9 +38,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Add the token ids of each text, and check that they decode to it."""
     path = queries.tokenizer_file()
     encoded = bpe.encode(docs, path)
-    decoded = bpe.decode(encoded, path, into="decoded")
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.withColumn("round_trip", same).drop("decoded")
+    # A name that no column of the documents has.
+    decoded = "-".join([*docs.columns, "decoded"])
+    same = F.col(f"`{decoded}`") == F.coalesce("text", F.lit(""))
+    return bpe.decode(encoded, path, into=decoded).withColumn("round_trip", same).drop(decoded)
 
 
 STAGES = [
