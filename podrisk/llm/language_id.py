@@ -167,7 +167,8 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_language: int = TEXTS_PE
     # Of a frequent language only about twice as many as needed are sorted, however many there are.
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
     sizes = known.groupBy("language").count()
-    known = known.join(sizes, "language").where(chance * F.col("count") <= 2 * texts_per_language + 10)
+    # One row for each language. Joined by broadcast, the rest is dropped before it is shuffled.
+    known = known.join(F.broadcast(sizes), "language").where(chance * F.col("count") <= 2 * texts_per_language + 10)
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = known.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= texts_per_language)
     # At most texts_per_language rows of each language.
