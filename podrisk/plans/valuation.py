@@ -122,7 +122,7 @@ def ingest_valuation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     A.quarantined_workbooks(p.selected).write.mode("overwrite").parquet(
         store_of(spark, data_dir, "undated_workbooks"))
     dates = p.selected.select(F.col("dir_date").alias("as_of")).where(F.col("as_of").isNotNull())
-    return write_version(p.rows, store_of(spark, data_dir, "workbook_rows"), dates)
+    return write_version(p.rows, store_of(spark, data_dir, "workbook_rows"), dates, date_folders=True)
 
 
 def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

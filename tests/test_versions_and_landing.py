@@ -5,6 +5,8 @@ import io
 import zipfile
 from datetime import date, timedelta
 
+import pytest
+
 from podrisk.plans import deliveries, firm, risk, storage, valuation
 from podrisk.sources import versions
 from podrisk.sources.landing import landed_table, lines_of_dates
@@ -26,19 +28,20 @@ def test_results_can_be_read_after_a_rerun(spark, sf0001):
         assert job(spark, sf0001).count() == n == first.count(), job.__name__
 
 
-def test_current_rows_are_those_of_the_latest_run(spark, tmp_path):
+@pytest.mark.parametrize("date_folders", [False, True])
+def test_current_rows_are_those_of_the_latest_run(spark, tmp_path, date_folders):
     schema, path = "as_of date, value int", str(tmp_path)
     days = [date(2024, 8, d) for d in (1, 2, 3)]
     table = lambda *rows: spark.createDataFrame(rows, schema)
     assert versions.read_current(spark, path, schema).count() == 0
-    first = versions.write_version(table((days[0], 1), (days[1], 2), (days[2], 3)), path)
-    versions.write_version(table((days[1], 20), (days[1], 21)), path, table((days[2], 0)))
+    first = versions.write_version(table((days[0], 1), (days[1], 2), (days[2], 3)), path, date_folders=date_folders)
+    versions.write_version(table((days[1], 20), (days[1], 21)), path, table((days[2], 0)), date_folders)
     current = versions.read_current(spark, path, schema)
     assert sorted(map(tuple, current.collect())) == [(days[0], 1), (days[1], 20), (days[1], 21)]
     assert first.count() == 3
     one = versions.read_current(spark, path, schema, [days[1], date(2030, 1, 1)])
     assert [r.value for r in one.orderBy("value").collect()] == [20, 21]
-    versions.write_version(table(), path)
+    versions.write_version(table(), path, date_folders=date_folders)
     assert versions.read_current(spark, path, schema).count() == 3
 
 
