@@ -7,7 +7,7 @@ labels appear on every date. Every figure is a sum of contribution totals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podrisk.config import DEFAULT, RiskConfig
@@ -17,6 +17,8 @@ from podrisk.operators.labels import always_labels, join_label, pod_labels
 from podrisk.operators.pods import DESK, PRINCIPAL
 
 SNAPSHOT_COLUMNS = ("as_of", "label", "value")
+# Decimals to which figures are published: a smaller difference is no revision.
+PUBLISHED_SCALE = 4
 
 
 def _unless_all(c: str) -> Column:
@@ -85,6 +87,29 @@ def daily_risk_snapshot(totals: DataFrame, prices: DataFrame | None, dates: Data
                               .withColumnRenamed("price", "value"))
 
 
+def figure_revisions(snapshot: DataFrame) -> DataFrame:
+    """The times at which a figure appeared, changed or vanished, numbered by date and label.
+
+    ``snapshot`` has the figures of every state of a date, its ``as_of`` being a struct of the date, the number of the
+    ``state``, when it became ``known_at`` and when the ``next`` one did. A figure that a state lacks has
+    vanished there: ``value`` is null. ``previous`` is null where the state before had none.
+    """
+    value = F.round("value", PUBLISHED_SCALE) + F.lit(0.0)
+    figures = snapshot.where(F.col("value").isNotNull()).select("as_of.*", "label", value.alias("value"))
+    in_order = Window.partitionBy("as_of", "label").orderBy("state")
+    before, after = F.lag("state").over(in_order), F.lead("state").over(in_order)
+    known = figures.select(
+        "*", F.when(before == F.col("state") - 1, F.lag("value").over(in_order)).alias("previous"),
+        (F.col("next").isNotNull() & ~after.eqNullSafe(F.col("state") + 1)).alias("vanishes"))
+    event = lambda at, was, now: F.struct(F.col(at).alias("known_at"), F.col(was).alias("previous"), now.alias("value"))
+    events = F.array_compact(F.array(
+        F.when(~F.col("previous").eqNullSafe(F.col("value")), event("known_at", "previous", F.col("value"))),
+        F.when(F.col("vanishes"), event("next", "value", F.lit(None).cast("double")))))
+    by_time = Window.partitionBy("as_of", "label").orderBy("known_at")
+    return known.select("as_of", "label", F.inline(events)).select(
+        "as_of", "label", "known_at", F.row_number().over(by_time).cast("long").alias("revision"), "previous", "value")
+
+
 def densify_metrics(snapshot: DataFrame, dates: DataFrame, pods: DataFrame,
                     cfg: RiskConfig = DEFAULT) -> DataFrame:
     """Every always-emitted label on every date, 0 when nothing contributes."""

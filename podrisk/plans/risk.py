@@ -66,9 +66,9 @@ class RiskPlan:
 
 
 def risk_plan_from(lines: DataFrame, desk_pods: DataFrame, cfg: RiskConfig = DEFAULT,
-                   measures=X.MEASURES, trim: bool = True) -> RiskPlan:
-    """The shared plan over given loaded lines and pod table."""
-    files = X.dated_files(lines)
+                   measures=X.MEASURES, trim: bool = True, files: DataFrame | None = None) -> RiskPlan:
+    """The shared plan over given loaded lines and pod table; ``files`` are the deliveries that count."""
+    files = X.dated_files(lines) if files is None else files
     current = X.ingest_risk_exports(lines, measures, trim, dedupe=False, files=files)
     nodes = N.first_measures_by_key(current, measures)
     dates = files.select("as_of").distinct()
@@ -287,6 +287,17 @@ def daily_risk_snapshot(spark: SparkSession, data_dir: str, dates: list[date] |
     return write_version(snapshot, store_of(spark, data_dir, "daily_risk_snapshot"))
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected deliveries revised every figure of the daily snapshot.
+
+    The snapshot is computed for all states of all dates at once. A line counts in each state in which its
+    delivery is the latest of its file: in one only, where a date has a single file.
+    """
+    lines = read_table(spark, data_dir, "risk_lines")
+    p = risk_plan_from(lines, read_table(spark, data_dir, "desk_pods"), files=X.known_states(lines))
+    return S.figure_revisions(snapshot_of(p))
+
+
 def densify_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every always-emitted label on every date."""
     p = risk_plan(spark, data_dir)
@@ -336,6 +347,12 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.value_at_risk(p.contributions, p.nodes, p.dates, p.cfg)
 
 
+def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's value at risk beside what its positions gained or lost by the next export date."""
+    p = risk_plan(spark, data_dir)
+    return E.var_backtest(p.contributions, p.nodes, p.dates, p.cfg)
+
+
 def stress_test(spark: SparkSession, data_dir: str, price_moves: tuple[float, ...] = (-30, -20, -10, 0, 10, 20, 30),
                 vol_moves: tuple[float, ...] = (-20, 0, 20)) -> DataFrame:
     """Gains and losses of each pod, the desk and the fund under joint price and volatility moves."""

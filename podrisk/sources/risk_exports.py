@@ -89,6 +89,31 @@ def dated_files(lines: DataFrame) -> DataFrame:
     return files.where(F.col("as_of").isNotNull())
 
 
+def known_states(lines: DataFrame) -> DataFrame:
+    """The deliveries that made up each state of a date, a new state beginning whenever a delivery arrives.
+
+    The result has the columns of :func:`dated_files` and serves in its place, with ``as_of`` holding the
+    date, the number of the state, its begin ``known_at`` and the begin of the next one. A delivery has a
+    row for each state in which it was the latest of its file. The windows and the join see
+    deliveries, not lines.
+    """
+    arrived = lines.groupBy("export_path", "delivery_id").agg(F.max("received_at").alias("arrived"))
+    deliveries = write_and_read(arrived, "arrivals").withColumn(
+        "as_of", ddmmyyyy_date(first_eight_digits(F.col("export_path")))).where(F.col("as_of").isNotNull())
+    in_order = Window.partitionBy("as_of").orderBy("known_at")
+    states = deliveries.select("as_of", F.col("arrived").alias("known_at")).distinct().select(
+        "as_of", "known_at", F.row_number().over(in_order).alias("state"), F.lead("known_at").over(in_order).alias("next"))
+    of_file = Window.partitionBy("export_path").orderBy("arrived", "delivery_id")
+    held = deliveries.withColumn("replaced", F.lead("arrived").over(of_file)).withColumn(
+        "file_rank", F.dense_rank().over(Window.partitionBy("as_of").orderBy("export_path")).cast("long"))
+    current = (F.col("known_at") >= F.col("arrived")) & (
+        F.col("replaced").isNull() | (F.col("known_at") < F.col("replaced")))
+    return write_and_read(
+        held.join(states, "as_of").where(current).select(
+            "export_path", "delivery_id", F.struct("as_of", "state", "known_at", "next").alias("as_of"), "file_rank"),
+        "known_states")
+
+
 def current_lines(lines: DataFrame, measures=MEASURES, trim: bool = True,
                   dedupe: bool = True, files: DataFrame | None = None) -> DataFrame:
     """Lines of the latest delivery of each file, each line once, text normalised.
