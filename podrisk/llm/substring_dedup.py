@@ -7,7 +7,9 @@ included. The work takes two passes:
 1. Each task counts its windows in a count-min sketch. The merged sketches never
    count a window too low, so a window estimated to be unique is unique.
 2. Only windows estimated to be repeated are grouped, by a 96-bit hash, which
-   settles exactly which of them are.
+   settles exactly which of them are. A task settles what repeats among its own texts
+   and sends one window for all its copies to the group, so a passage that half of all
+   documents share does not fill one group.
 
 The sketch has a fixed size. A corpus that outgrows it sends more windows to the
 second pass, and the result stays the same.
@@ -42,7 +44,8 @@ PART_BITS = 22
 # the second pass compares, on average.
 GROUP_BYTES = 8 << 20
 GROUP_WINDOWS = 1 << 20
-
+# A suspected window: its hash in two parts, its document's key and the place of its first word.
+WINDOW = {"first": np.uint32, "second": np.uint64, "row_key": np.int64, "at": np.int32}
 
 KEPT = pa.schema(
     [
@@ -153,11 +156,39 @@ def unpacked(sketch: Broadcast, rows: int, bits: int) -> np.ndarray:
     return out.reshape(rows, -1)
 
 
+def by_hash(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of windows by hash, and whether each, in that order, equals the one before it."""
+    order = np.lexsort((second, first))
+    same = np.zeros(len(order), dtype=bool)
+    same[1:] = (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)
+    return order, same
+
+
+def pack_groups(group: np.ndarray, n_groups: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row for each group with the bytes of its values; columns that are not given are empty.
+
+    ``at`` is kept as the distance from the value before.
+    """
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
+    present = np.flatnonzero(np.diff(cuts))
+    packed = {name: [b""] * len(present) for name in WINDOW}
+    for name, values in columns.items():
+        for i, g in enumerate(present):
+            own = values[order[cuts[g] : cuts[g + 1]]]
+            packed[name][i] = (np.diff(own, prepend=np.int32(0)) if name == "at" else own).tobytes()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present.astype(np.int32))] + [pa.array(x, pa.binary()) for x in packed.values()],
+        names=["group", *packed],
+    )
+
+
 def suspects(size: int, sketch: Broadcast, rows: int, bits: int, n_groups: int):
-    """Windows estimated to be repeated, packed by group of hashes.
+    """Windows estimated to be repeated, packed by group.
 
-    Each window carries its document's key and the place of its first word, which is
-    kept as the distance from the window before it.
+    Each window carries its document's key and the place of its first word. One window for
+    each hash goes with it to the hash's group. Windows that repeat within the batch are settled: they
+    go without a hash to groups that their documents choose.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,47 +210,45 @@ def suspects(size: int, sketch: Broadcast, rows: int, bits: int, n_groups: int):
             if not kept:
                 continue
             first, second, doc, at = (np.concatenate(x) for x in zip(*kept, strict=True))
-            group = (second % np.uint64(n_groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            row = batch.column("row_key").to_numpy()
-            cuts = np.searchsorted(group[order], np.arange(n_groups + 1))
-            present = np.flatnonzero(np.diff(cuts))
-            columns = {name: [] for name in ("first", "second", "row_key", "at")}
-            for g in present:
-                of = order[cuts[g] : cuts[g + 1]]
-                columns["first"].append(first[of].tobytes())
-                columns["second"].append(second[of].tobytes())
-                columns["row_key"].append(row[doc[of]].tobytes())
-                columns["at"].append(np.diff(at[of], prepend=np.int32(0)).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(present.astype(np.int32))]
-                + [pa.array(x, pa.binary()) for x in columns.values()],
-                names=["group", *columns],
+            row_key = batch.column("row_key").to_numpy()[doc]
+            order, same = by_hash(first, second)
+            one = np.sort(order[~same])
+            yield pack_groups(
+                (second[one] % np.uint64(n_groups)).astype(np.int32),
+                n_groups,
+                {"first": first[one], "second": second[one], "row_key": row_key[one], "at": at[one]},
+            )
+            settled = np.sort(order[same | np.append(same[1:], False)])
+            yield pack_groups(
+                (row_key[settled] % n_groups).astype(np.int32),
+                n_groups,
+                {"row_key": row_key[settled], "at": at[settled]},
             )
 
     return run
 
 
 def confirm(n_homes: int):
-    """Of one group of suspects, the windows whose hash really occurs more than once."""
+    """Of one group, the settled windows and those whose hash really occurs more than once."""
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = {"first": np.uint32, "second": np.uint64, "row_key": np.int64, "at": np.int32}
-        blobs = {name: [] for name in columns}
+        open_ones, settled = ([[np.zeros(0, kind)] for kind in WINDOW.values()] for _ in range(2))
         for batch in batches:
-            for name, kind in columns.items():
-                packed = batch.column(name).to_pylist()
-                blobs[name].extend(np.frombuffer(x, dtype=kind) for x in packed)
-        blobs["at"] = [np.cumsum(gaps, dtype=np.int32) for gaps in blobs["at"]]
-        first, second, row, at = (np.concatenate(blobs.pop(name)) for name in columns)
-        order = np.lexsort((second, first))
-        same = (np.diff(first[order]) == 0) & (np.diff(second[order]) == 0)
-        repeated = order[np.append(same, False) | np.append(False, same)]
-        home = home_of(row[repeated], n_homes)
+            for packed in zip(*(batch.column(name).to_pylist() for name in WINDOW), strict=True):
+                values = [np.frombuffer(x, dtype=kind) for x, kind in zip(packed, WINDOW.values(), strict=True)]
+                values[3] = np.cumsum(values[3], dtype=np.int32)
+                for held, new in zip(open_ones if packed[0] else settled, values, strict=True):
+                    held.append(new)
+        first, second, row, at = (np.concatenate(x) for x in open_ones)
+        order, same = by_hash(first, second)
+        repeated = order[same | np.append(same[1:], False)]
+        row = np.concatenate([row[repeated], *settled[2]])
+        at = np.concatenate([at[repeated], *settled[3]])
+        home = home_of(row, n_homes)
         by_home = np.argsort(home, kind="stable")
         cuts = np.searchsorted(home[by_home], np.arange(n_homes + 1))
         present = np.flatnonzero(np.diff(cuts))
-        picked = [repeated[by_home[cuts[h] : cuts[h + 1]]] for h in present]
+        picked = [by_home[cuts[h] : cuts[h + 1]] for h in present]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(present.astype(np.int64)),

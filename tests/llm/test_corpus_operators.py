@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from podrisk.llm import (
     bpe,
@@ -71,6 +72,24 @@ def test_repeated_passages_match_brute_force(spark):
     assert substring_dedup.remove_repeated_passages(table(spark, [])).count() == 0
 
 
+def test_a_passage_in_half_of_all_texts_spreads_over_the_groups(spark, monkeypatch):
+    passage = prose("common", 60)
+    shared = lambda i: [f"before{i}", *passage, f"after{i}"] if i % 2 else []
+    rows = [(i, " ".join(prose(i, 30) + shared(i) + prose(f"end {i}", 20))) for i in range(400)]
+    monkeypatch.setattr(substring_dedup, "GROUP_WINDOWS", 1 << 10)
+    monkeypatch.setattr(substring_dedup, "GROUP_BYTES", 1 << 14)
+    found = substring_dedup.remove_repeated_passages(table(spark, rows)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 60 * (i % 2) for i in range(400)}
+
+    docs = table(spark, rows).selectExpr("xxhash64(doc_id, text) AS row_key", "text").coalesce(1)
+    sketch = spark.sparkContext.broadcast(substring_dedup.repeated_cells(docs, 35, 1, 22))
+    sent = docs.mapInArrow(substring_dedup.suspects(35, sketch, 1, 22, 16),
+                           "group int, first binary, second binary, row_key binary, at binary")
+    windows = {r.group: r.n for r in sent.selectExpr("group", "length(row_key) div 8 AS n").groupBy("group").agg(
+        F.sum("n").alias("n")).collect()}
+    assert len(windows) == 16 and max(windows.values()) < 2 * sum(windows.values()) / 16
+
+
 def test_near_duplicates_are_linked_and_others_are_not(spark):
     base = prose("base", 300)
     copies = [(20 + i, base[: 40 * i + 20] + ["changed"] + base[40 * i + 21 :]) for i in range(6)]
