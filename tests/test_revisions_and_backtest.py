@@ -6,8 +6,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from podrisk.operators.revisions import held_values
 from podrisk.operators.snapshot import figure_revisions
 from podrisk.plans import risk
+from podrisk.sources.risk_exports import known_states
 
 
 def test_revisions_replay_every_earlier_snapshot(spark, sf0001):
@@ -73,3 +75,23 @@ def test_backtest_values_positions_at_the_next_prices(spark, sf0001):
         breaches[r.scope] += r.breach
         assert (r.observations, r.breaches) == (seen[r.scope], breaches[r.scope])
     assert sum(breaches.values()) > 0
+
+
+def test_a_node_takes_each_value_for_the_states_that_no_earlier_file_covers(spark):
+    """Files and the states of their deliveries, made up for the test."""
+    found = [(2, 1, 9, 20.0), (1, 3, 5, 10.0), (1, 7, 8, 11.0), (3, 1, 9, 30.0), (4, 1, 12, 40.0)]
+    rows = spark.createDataFrame([(found,)], "found array<struct<file_rank: bigint, since: int, until: int, value: double>>")
+    held = rows.select(F.inline(held_values(F.col("found")))).collect()
+    assert sorted(map(tuple, held)) == [
+        (1, 3, 20.0), (3, 5, 10.0), (5, 7, 20.0), (7, 8, 11.0), (8, 9, 20.0), (9, 12, 40.0)]
+
+
+def test_lines_do_not_multiply_with_the_states_of_their_date(spark):
+    """Twelve files of one date arriving one after another, made up for the test."""
+    lines = spark.range(12 * 50).select(
+        F.concat(F.lit("risk/"), F.col("id") % 12, F.lit("/Risk Export 05082024.csv")).alias("export_path"),
+        (F.col("id") % 12).alias("delivery_id"), F.timestamp_seconds(1722900000 + F.col("id") % 12).alias("received_at"),
+        F.col("id").alias("row_no"))
+    states, deliveries = known_states(lines)
+    assert states.count() == 12
+    assert lines.join(deliveries, ["export_path", "delivery_id"]).count() == lines.count()
