@@ -27,6 +27,8 @@ from podrisk.functions import ddmmyyyy_date, first_eight_digits
 from podrisk.plans.risk import risk_plan_from, snapshot_of
 from podrisk.session import broadcast_if_small, read_table, write_and_read
 from podrisk.sources import sinks
+from podrisk.sources.landing import listed_files
+from podrisk.sources.risk_exports import MAX_BROADCAST_FILES
 
 
 SNAPSHOT_SCHEMA = "label string, value double, as_of date"
@@ -35,8 +37,11 @@ SNAPSHOT_SCHEMA = "label string, value double, as_of date"
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                   desk_pods: DataFrame, cfg: RiskConfig = DEFAULT) -> None:
     """Land one micro-batch of loaded lines and recompute the snapshot of its dates."""
+    # Dates are read from the paths of the files, once for each, and not from those of their lines.
     as_of = ddmmyyyy_date(first_eight_digits(F.col("export_path")))
-    tagged = batch.withColumn("as_of", as_of).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    paths = write_and_read(batch.select("export_path").distinct().withColumn("as_of", as_of), "batch-dates")
+    tagged = batch.join(broadcast_if_small(paths, MAX_BROADCAST_FILES), "export_path", "left").withColumn(
+        "batch_id", F.lit(batch_id).cast("long"))
     bad = tagged.where(F.col("as_of").isNull()).drop("as_of")
     good = tagged.where(F.col("as_of").isNotNull())
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -44,7 +49,7 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of", "batch_id").parquet(f"{root}/landed"))
 
-    touched = good.select("as_of").distinct()
+    touched = paths.where(F.col("as_of").isNotNull()).select("as_of").distinct()
     if touched.isEmpty():
         return
     landed = spark.read.parquet(f"{root}/landed")
@@ -63,8 +68,7 @@ def state_folder(spark: SparkSession, lines_path: str, desk_pods: DataFrame, roo
     replaced or removed since, or the pods have changed, the refresh begins anew in
     the next folder. Files that were only added go on in the same one.
     """
-    meta = [F.col("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("modified")]
-    now = spark.read.parquet(lines_path).select(*meta).distinct()
+    now = listed_files(spark, lines_path).select(F.col("path").alias("file_path"), "modified")
     pods = desk_pods.select(F.bit_xor(F.xxhash64("pod", "kind"))).first()[0] or 0
     now = write_and_read(now.withColumn("pods", F.lit(pods).cast("long")), "stream-files")
     record = f"{root}/files"

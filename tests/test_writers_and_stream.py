@@ -146,3 +146,18 @@ def test_stream_refresh_reads_a_replaced_file_and_changed_pods(spark, sf0001, tm
         spark.catalog.clearCache()
         got = refresh.snapshot_stream_refresh(spark, folder, root=root)
         assert_same(rows_of_spark(got), rows_of_spark(risk.daily_risk_snapshot(spark, folder)))
+
+
+def test_refresh_reads_the_lines_of_a_batch_three_times(spark, sf0001, tmp_path):
+    """Once for their paths and once for each of the two tables that they go to."""
+    lines = spark.read.parquet(f"{sf0001}/risk_lines.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    pods = spark.read.parquet(f"{sf0001}/desk_pods.parquet")
+    refresh.refresh_batch(spark, lines.mapInArrow(counted, lines.schema), 0, str(tmp_path / "state"), pods)
+    assert read.value <= 3 * lines.count()
