@@ -6,6 +6,7 @@ import zipfile
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from podrisk.plans import deliveries, firm, risk, storage, valuation
 from podrisk.sources import versions
@@ -28,6 +29,12 @@ def test_results_can_be_read_after_a_rerun(spark, sf0001):
         assert job(spark, sf0001).count() == n == first.count(), job.__name__
 
 
+def test_lines_of_a_date_are_dealt_to_one_task_for_the_writer(spark, sf0001):
+    current, files = risk.landed_lines(spark.read.parquet(f"{sf0001}/risk_lines.parquet"))
+    held = current.select("as_of", F.spark_partition_id()).distinct()
+    assert held.count() == current.select("as_of").distinct().count() > 1
+
+
 @pytest.mark.parametrize("date_folders", [False, True])
 def test_current_rows_are_those_of_the_latest_run(spark, tmp_path, date_folders):
     schema, path = "as_of date, value int", str(tmp_path)
