@@ -35,6 +35,16 @@ def test_lines_of_a_date_are_dealt_to_one_task_for_the_writer(spark, sf0001):
     assert held.count() == current.select("as_of").distinct().count() > 1
 
 
+def scanning_side(df):
+    """The part of a plan below its shuffle of lines."""
+    above, below = df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(as_of", 1)
+    return below
+
+
+def test_hierarchy_keys_hold_no_lines_while_scanning(spark, sf0001):
+    assert "HashAggregate" not in scanning_side(risk.hierarchy_key(spark, sf0001))
+
+
 @pytest.mark.parametrize("date_folders", [False, True])
 def test_current_rows_are_those_of_the_latest_run(spark, tmp_path, date_folders):
     schema, path = "as_of date, value int", str(tmp_path)
