@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with a tokenizer file of the tokenizers library.
 
-Encoding merges many words at once: the symbols of all new words lie in one flat
-array. Each round looks up every neighbouring pair by binary search over the
-sorted pair keys of the merge table and merges the lowest-ranked pair of each
-word, until no pair is left. Tokens of frequent words are kept between batches.
+Texts are cut before white space, and each different piece is encoded once for
+many texts. Encoding merges many words at once: the symbols of all new words lie
+in one flat array. Each round merges the lowest-ranked pair of each word, until no
+pair is left, and looks up only the pairs that are new, by binary search over the
+sorted pair keys of the merge table. Tokens of frequent words are kept between batches.
 """
 
 from __future__ import annotations
@@ -27,6 +28,16 @@ from podrisk.llm.words import buffers, text_slices
 # The split of byte-level BPE: contractions, then letters, digits and other signs
 # with the space before them, then white space.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same split for pieces that each end in a GAP, which no text can hold.
+GAP = "\ud800"
+SPLIT_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\ud800]+|\s+(?![^\s\ud800])|\s+|\ud800"
+# White space beyond ASCII, as numbers of its UTF-8 bytes.
+WIDE_BLANKS = [
+    int.from_bytes(chr(c).encode())
+    for c in [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+]
+# Bytes of text whose pieces are compared with each other.
+SLICE_BYTES = 4 << 20
 KEPT_WORDS = 200_000
 # Longer words, in bytes, are merged one by one: a round over all of them would touch too much for one merge.
 LONG_WORD = 8192
@@ -56,7 +67,8 @@ class ByteBpe:
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order
-        self.pair_ids = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)[order]
+        self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        self.byte_ranks = self.ranks(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
         byte_of = {x: b for b, x in enumerate(letters)}
         pieces = [b""] * self.size
         for token, i in vocab.items():
@@ -66,15 +78,13 @@ class ByteBpe:
         self.piece_data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         self.piece_length = np.array([len(p) for p in pieces], dtype=np.int64)
         self.piece_start = np.cumsum(self.piece_length) - self.piece_length
-        self.split = regex.compile(SPLIT)
-        self.special_split = (
-            regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-            if self.special
-            else None
-        )
-        self.index: dict[str, int] = {}
-        self.tokens = np.zeros(0, dtype=np.int64)
-        self.starts = np.zeros(1, dtype=np.int64)
+        self.split, self.split_pieces = regex.compile(SPLIT), regex.compile(SPLIT_PIECES)
+        self.special_bytes = [token.encode() for token in self.special]
+        self.find_special = regex.compile(b"|".join(map(regex.escape, self.special_bytes)))
+        # Known words: a gap has no tokens, and a special token has its own.
+        self.index = {word: i for i, word in enumerate([GAP, *self.special])}
+        self.tokens = np.array([*self.special.values()], dtype=np.int64)
+        self.starts = np.append(0, np.arange(len(self.index)))
 
     @functools.cached_property
     def recent(self):
@@ -97,12 +107,37 @@ class ByteBpe:
 
         return Tokenizer.from_str(self.definition).pre_tokenizer.pre_tokenize_str
 
-    def words(self, text: str, check: bool) -> list[str]:
-        """The pieces of a text that merges don't cross; special tokens are pieces too."""
-        if self.special_split and any(token in text for token in self.special):
-            parts = self.special_split.split(text)
-            return [w for p in parts for w in ([p] if p in self.special else self.plain(p, check))]
-        return self.plain(text, check)
+    def pieces(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The different pieces of the texts, the pieces in a row by number, and the number of each text's.
+
+        A piece is a special token, or white space with the signs after it. No word of the split crosses its ends.
+        """
+        data, offsets = buffers(texts)
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[1:-1] = blank[1:] & ~blank[:-1]
+        # White space beyond ASCII belongs to the white space after it.
+        wide = np.flatnonzero(cut[1:] & (data >= 0x80)) + 1
+        two = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
+        cut[wide[np.isin(two, WIDE_BLANKS) | np.isin(data[wide - 3].astype(np.int64) << 16 | two, WIDE_BLANKS)]] = False
+        cut[offsets] = True
+        raw = data.tobytes() if self.special else b""
+        if any(token in raw for token in self.special_bytes):
+            for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+                for found in self.find_special.finditer(raw, begin, end):
+                    cut[found.start() : found.end()] = False
+                    cut[[found.start(), found.end()]] = True
+        at = np.flatnonzero(cut)
+        in_a_row = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data)).dictionary_encode()
+        different = in_a_row.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return different, in_a_row.indices.to_numpy(), np.diff(np.searchsorted(at, offsets))
+
+    def words(self, pieces: list[str], check: bool) -> list[str]:
+        """The parts of all pieces that merges don't cross, with a gap after each piece."""
+        joined = GAP.join([*pieces, ""])
+        if self.special.keys().isdisjoint(pieces) and not (check and self.recent and self.recent.search(joined)):
+            return self.split_pieces.findall(joined)
+        return [w for p in pieces for w in (*([p] if p in self.special else self.plain(p, check)), GAP)]
 
     def plain(self, text: str, check: bool) -> list[str]:
         if check and self.recent and self.recent.search(text):
@@ -112,9 +147,15 @@ class ByteBpe:
     @functools.cached_property
     def pairs(self) -> dict[int, tuple[int, int]]:
         """Rank and merged token of each pair, by its key."""
-        values = zip(self.pair_ranks.tolist(), self.pair_ids.tolist(), strict=True)
+        values = zip(self.pair_ranks.tolist(), self.merged[self.pair_ranks].tolist(), strict=True)
         return dict(zip(self.pair_keys.tolist(), values, strict=True))
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols; ``NO_RANK`` if it never merges."""
+        key = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_RANK)
+
     def merge_long(self, word: str) -> np.ndarray:
         """Token ids of one long word: pairs wait in a heap, and a merge only looks at its neighbours."""
         ids = self.byte_ids[np.frombuffer(word.encode(), dtype=np.uint8)].tolist()
@@ -153,15 +194,16 @@ class ByteBpe:
             return np.concatenate(parts), np.array([len(p) for p in parts], dtype=np.int64)
         encoded = [w.encode() for w in words]
         lengths = np.array([len(w) for w in encoded], dtype=np.int64)
-        symbols = self.byte_ids[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
+        data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+        symbols = self.byte_ids[data]
         owner = np.repeat(np.arange(len(words)), lengths)
+        # Of each symbol and the next one of its word.
+        rank = np.full(len(data), NO_RANK)
+        rank[:-1] = self.byte_ranks[data[:-1].astype(np.int64) << 8 | data[1:]]
+        rank[np.cumsum(lengths) - 1] = NO_RANK
         done_owner, done_symbols = [], []
         while len(symbols):
             first = np.flatnonzero(np.diff(owner, prepend=-1))
-            key = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            known = (self.pair_keys[at] == key) & (owner[:-1] == owner[1:])
-            rank = np.append(np.where(known, self.pair_ranks[at], NO_RANK), NO_RANK)
             lowest = np.minimum.reduceat(rank, first)
             lowest = np.repeat(lowest, np.diff(first, append=len(symbols)))
             ended = lowest == NO_RANK
@@ -172,10 +214,17 @@ class ByteBpe:
             run = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
             place = np.arange(len(hit)) - np.repeat(run, np.diff(run, append=len(hit)))
             hit = hit[place % 2 == 0]
-            symbols[hit] = self.pair_ids[at[hit]]
+            symbols[hit] = self.merged[rank[hit]]
+            changed = np.zeros(len(symbols), dtype=bool)
+            changed[hit] = True
             keep = ~ended
             keep[hit + 1] = False
-            symbols, owner = symbols[keep], owner[keep]
+            symbols, owner, rank, changed = symbols[keep], owner[keep], rank[keep], changed[keep]
+            # A merged symbol makes new pairs with both neighbours.
+            changed[:-1] |= changed[1:]
+            rank[changed] = NO_RANK
+            new = np.flatnonzero(changed[:-1] & (owner[:-1] == owner[1:]))
+            rank[new] = self.ranks(symbols[new], symbols[new + 1])
         owner = np.concatenate([*done_owner, np.zeros(0, np.int64)])
         symbols = np.concatenate([*done_symbols, np.zeros(0, np.int64)])
         order = np.argsort(owner, kind="stable")
@@ -183,33 +232,33 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of each text's."""
+        pieces, order, per_text = self.pieces(texts)
         data, _ = buffers(texts)
-        check = bool(len(data)) and int(data.max()) >= 0xD4
-        split = [self.words(t, check) for t in texts.to_pylist()]
-        flat = [w for words in split for w in words]
-        new = [w for w in dict.fromkeys(flat) if w not in self.index and w not in self.special]
-        tokens, counts = self.merge(new)
+        ids, counts = self.encode_pieces(pieces, check=bool(len(data)) and int(data.max()) >= 0xD4)
+        length = counts[order]
+        total = np.append(0, np.cumsum(length))
+        ids = ids[spread((np.cumsum(counts) - counts)[order], length)]
+        return ids, np.diff(total[np.append(0, np.cumsum(per_text))])
+
+    def encode_pieces(self, pieces: list[str], check: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces in a row, and the number of each piece's."""
+        flat = self.words(pieces, check)
         index = self.index
+        new = [w for w in dict.fromkeys(flat) if w not in index]
+        tokens, counts = self.merge(new)
         starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts))
         tokens = np.append(self.tokens, tokens)
+        numbers = zip(new, range(len(index), len(index) + len(new)), strict=True)
         if len(index) < KEPT_WORDS:
-            index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
+            index.update(numbers)
             self.tokens, self.starts = tokens, starts
         else:
-            index = index | dict(zip(new, range(len(index), len(index) + len(new)), strict=True))
-        found = self.special.keys() & set(flat)
-        if found:
-            index = dict(index)
-            for token in found:
-                index[token] = len(starts) - 1
-                tokens = np.append(tokens, self.special[token])
-                starts = np.append(starts, len(tokens))
+            index = index | dict(numbers)
         word = np.fromiter(map(index.__getitem__, flat), dtype=np.int64, count=len(flat))
         length = starts[word + 1] - starts[word]
-        ids = tokens[spread(starts[word], length)]
-        ends = np.cumsum(np.array([len(w) for w in split], dtype=np.int64))
         total = np.append(0, np.cumsum(length))
-        return ids, np.diff(total[np.append(0, ends)])
+        gaps = np.flatnonzero(word == index[GAP])
+        return tokens[spread(starts[word], length)], np.diff(total[gaps], prepend=0)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -252,7 +301,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", into: str = "ids") ->
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         bpe, ids, counts = load(name), [np.zeros(0, np.int32)], [np.zeros(1, np.int32)]
-        for _, part in text_slices(texts):
+        for _, part in text_slices(texts, SLICE_BYTES):
             part_ids, part_counts = bpe.encode(part)
             ids.append(part_ids.astype(np.int32))
             counts.append(part_counts)

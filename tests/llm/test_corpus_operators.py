@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -315,3 +316,21 @@ def test_long_words_are_merged_like_short_ones(monkeypatch):
     monkeypatch.setattr(bpe, "LONG_WORD", 100)
     ids, counts = coder.merge(words)
     assert ids.tolist() == expected[0].tolist() and counts.tolist() == expected[1].tolist()
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_repeated_pieces_are_split_and_encoded_once(monkeypatch):
+    """The texts mix white space of all kinds, signs and a special token at random."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(TOKENIZER)
+    coder = bpe.ByteBpe(library.to_str())
+    rng = random.Random(5)
+    signs = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000ab1\u0663'.\u00e9\u6f22", "'s", "the", "<|endoftext|>", "<|"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(20))) for _ in range(3000)]
+    split = []
+    monkeypatch.setattr(coder, "words", lambda pieces, check, f=coder.words: split.extend(pieces) or f(pieces, check))
+    ids, counts = coder.encode(pa.array(texts * 2))
+    assert len(split) == len(set(split)) and sum(map(len, split)) < sum(map(len, texts))
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [p.tolist() for p in parts] == [library.encode(t, add_special_tokens=False).ids for t in texts * 2]
