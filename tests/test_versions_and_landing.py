@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podrisk.plans import deliveries, firm, risk, storage, valuation
+from podrisk.sources import risk_exports as X
 from podrisk.sources import versions
 from podrisk.sources.landing import landed_table, lines_of_dates
 from tests.compare import rows_of_spark
@@ -45,6 +46,13 @@ def test_hierarchy_keys_hold_no_lines_while_scanning(spark, sf0001):
     assert "HashAggregate" not in scanning_side(risk.hierarchy_key(spark, sf0001))
 
 
+def test_tasks_stay_small_however_many_lines_there_are(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(X, "SHARE_LINES", 100)
+    keys = risk.hierarchy_key(spark, sf0001)
+    sizes = [r["count"] for r in keys.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == keys.count() and max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("date_folders", [False, True])
 def test_current_rows_are_those_of_the_latest_run(spark, tmp_path, date_folders):
     schema, path = "as_of date, value int", str(tmp_path)
