@@ -56,6 +56,11 @@ def test_coverage_names_missing_days(spark, tmp_path):
                    ("b", 6): (True, 2, None, 2), ("b", 7): (False, 0, 2.0, 0)}
 
 
+def test_coverage_compares_lines_once(spark, sf0001):
+    plan = risk.export_coverage(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "export_path" in plan and "row_no" not in plan
+
+
 def test_reprinted_cells_are_the_saved_values(spark, sf0001):
     cells = spark.read.parquet(f"{sf0001}/report_cells.parquet").collect()
     newest, saved = {}, {}
